@@ -19,6 +19,7 @@ from basketflow.operators import enrich as E
 from basketflow.operators import ranking as R
 from basketflow.operators import snapshots as S
 from basketflow.operators import totals as T
+from basketflow.operators import windows as W
 from basketflow.operators.asof import DEFAULT_BUCKET_SECONDS
 from basketflow.sources import records as D
 from basketflow.sources.tables import read_corrections, read_log
@@ -247,3 +248,33 @@ def key_partitions(spark: SparkSession, root: str, partitions: int = 4) -> DataF
         k = read_log(spark, root, log).select("record_key")
         keys = k if keys is None else keys.unionByName(k)
     return keys.distinct().select("record_key", key_partition(F.col("record_key"), partitions).alias("partition"))
+
+
+# --- hopping windows ----------------------------------------------------------
+
+def hopping_item_totals(spark: SparkSession, root: str, size_ms: int = W.HOUR_MS,
+                        hop_ms: int = W.FIVE_SECONDS_MS) -> DataFrame:
+    """Item totals per category for every hopping window (by transaction
+    time), late purchases included."""
+    q = E.qualifying(enriched(spark, root), keep_time=True)
+    return W.hopping_totals(q, size_ms, hop_ms)
+
+
+def hopping_top_items(spark: SparkSession, root: str, size_ms: int = W.HOUR_MS,
+                      hop_ms: int = W.FIVE_SECONDS_MS, top_n: int = R.TOP_N) -> DataFrame:
+    """Top ten items per category within each hopping window."""
+    t = hopping_item_totals(spark, root, size_ms, hop_ms)
+    ranked = R.rank_items(t, limit=top_n, by=["window_start"])
+    return ranked.select("window_start", (F.col("window_start") + F.expr(f"INTERVAL {size_ms // 1000} SECONDS"))
+                         .alias("window_end"), *R.RANKED_COLUMNS)
+
+
+def hopping_state_records(spark: SparkSession, root: str, size_ms: int = W.HOUR_MS,
+                          hop_ms: int = W.FIVE_SECONDS_MS) -> DataFrame:
+    """Unranked totals per hopping window and category as keyed JSON records;
+    the key is ``<category>@<window start in epoch ms>``."""
+    t = hopping_item_totals(spark, root, size_ms, hop_ms)
+    st = R.state_payload(t, with_rank=False, by=["window_start"])
+    key = F.concat(F.col("category"), F.lit("@"), F.unix_millis("window_start").cast("string"))
+    return st.select("window_start", "category", key.alias("record_key"),
+                     F.col("state_json").alias("record_value"))

@@ -201,3 +201,17 @@ SELECT topic_partition, record_offset, item_name, item_address, category, price,
   FROM products)
 WHERE NOT deleted
 """
+
+HOPPING_ITEM_TOTALS_SQL = DECODED_CTES + """
+, panes AS (
+  SELECT *, transaction_ms - (((transaction_ms % 5000) + 5000) % 5000) AS last_start FROM qualifying
+), win AS (
+  SELECT unnest(range(last_start - 3600000 + 5000, last_start + 1, 5000)) AS ws,
+         category, item_name, price, quantity, transaction_ms, seq
+  FROM panes
+)
+SELECT make_timestamp(ws * 1000) AS window_start, make_timestamp((ws + 3600000) * 1000) AS window_end,
+       category, item_name, arg_min(price, seq) AS price, CAST(sum(quantity) AS BIGINT) AS quantity,
+       arg_min(price, seq) * sum(quantity) AS amount, arg_min(transaction_ms, seq) AS transaction_ms
+FROM win GROUP BY ws, category, item_name
+"""

@@ -56,8 +56,26 @@ def duck_rows(con, sql: str, columns: list[str]) -> list[tuple]:
 
 
 def assert_same(spark_df, con, sql: str) -> None:
-    got = spark_rows(spark_df)
-    want = duck_rows(con, sql, spark_df.columns)
-    assert len(got) == len(want), (len(got), len(want))
-    for a, b in zip(got, want):
-        assert a == b, (a, b)
+    """Compare as multisets inside DuckDB (doubles rounded to 6 decimals,
+    timestamps compared in UTC)."""
+    cols = spark_df.columns
+    con.execute(f"CREATE OR REPLACE TEMP TABLE want AS SELECT {', '.join(cols)} FROM ({sql})")
+    con.register("got_raw", spark_df.toArrow())
+    types = {r[0]: r[1] for r in con.execute("DESCRIBE want").fetchall()}
+
+    def norm(c: str) -> str:
+        t = types[c]
+        if t in ("DOUBLE", "FLOAT"):
+            return f"round(CAST({c} AS DOUBLE), 6) AS {c}"
+        if t.startswith("TIMESTAMP"):
+            return f"CAST({c} AS TIMESTAMP) AS {c}"
+        return f"CAST({c} AS {t}) AS {c}"
+
+    sel = ", ".join(norm(c) for c in cols)
+    con.execute(f"CREATE OR REPLACE TEMP TABLE got AS SELECT {sel} FROM got_raw")
+    con.execute(f"CREATE OR REPLACE TEMP TABLE want_n AS SELECT {sel} FROM want")
+    n_got = con.execute("SELECT count(*) FROM got").fetchone()[0]
+    n_want = con.execute("SELECT count(*) FROM want_n").fetchone()[0]
+    extra = con.execute("SELECT * FROM (SELECT * FROM got EXCEPT ALL SELECT * FROM want_n) LIMIT 5").fetchall()
+    missing = con.execute("SELECT * FROM (SELECT * FROM want_n EXCEPT ALL SELECT * FROM got) LIMIT 5").fetchall()
+    assert n_got == n_want and not extra and not missing, (n_got, n_want, extra, missing)

@@ -38,3 +38,17 @@ def test_scale_sample(spark, name):
     root = data_dir("sf0.01")
     job, sql = CASES[name]
     assert_same(job(spark, root), duck(root), sql)
+
+
+def test_hopping_totals_against_sql(spark):
+    root = data_dir("odd")
+    assert_same(replay.hopping_item_totals(spark, root), duck(root), SQL.HOPPING_ITEM_TOTALS_SQL)
+
+
+def test_hopping_window_membership(spark):
+    """An event at 01:00:00 lies in the 720 windows starting 00:00:05 to 01:00:00."""
+    from pyspark.sql import functions as F
+    from basketflow.operators.windows import window_starts_ms
+    starts = (spark.range(1).select(window_starts_ms(F.lit(3_600_000).cast("bigint"), 3_600_000, 5_000).alias("s"))
+              .first()["s"])
+    assert len(starts) == 720 and starts[0] == 5_000 and starts[-1] == 3_600_000
