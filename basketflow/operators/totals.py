@@ -47,18 +47,24 @@ def item_totals(purchases: DataFrame, by: list[str] | None = None,
                       *(["_first"] if keep_first else []))
 
 
-def merge_totals(earlier: DataFrame, later: DataFrame) -> DataFrame:
+def merge_totals(earlier: DataFrame, later: DataFrame, by: list[str] | None = None) -> DataFrame:
     """Totals over two consecutive stretches of orders merged into one: sums
     add, the earlier stretch's price and time win when it has the pair.
+    ``by`` names extra key columns placed first (e.g. a window start).
 
     A union and one aggregate (no outer join), so both inputs shuffle once.
     """
-    both = (earlier.select(*KEY, "price", "quantity", "transaction_ms", F.lit(0).alias("_side"))
-            .unionByName(later.select(*KEY, "price", "quantity", "transaction_ms", F.lit(1).alias("_side"))))
-    agg = both.groupBy(*KEY).agg(
+    by = by or []
+    cols = [*by, *KEY, "price", "quantity", "transaction_ms"]
+    both = (earlier.select(*cols, F.lit(0).alias("_side"))
+            .unionByName(later.select(*cols, F.lit(1).alias("_side"))))
+    agg = both.groupBy(*by, *KEY).agg(
         F.sum("quantity").alias("quantity"),
         F.min_by(F.struct("price", "transaction_ms"), "_side").alias("_f"))
-    return _finish(agg.select(*KEY, "quantity", "_f.price", "_f.transaction_ms"))
+    return agg.select(*by, *KEY, F.col("_f.price").alias("price"),
+                      F.col("quantity").cast("bigint").alias("quantity"),
+                      (F.col("_f.price") * F.col("quantity")).alias("amount"),
+                      F.col("_f.transaction_ms").alias("transaction_ms"))
 
 
 def _distinct_corrections(corrections: DataFrame) -> DataFrame:
