@@ -46,26 +46,28 @@ def strict_double(text: Column) -> Column:
     return F.when(text.rlike(_DECIMAL_PATTERN), F.regexp_replace(text, r"^[\x00-\x20]+|[\x00-\x20]+$", "").try_cast("double"))
 
 
-_TIME_PATTERN = r"^([0-9]{4})-([0-9]{2})-([0-9]{2}) ([0-9]{2}):([0-9]{2}):([0-9]{2})$"
+_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
 
 
 def strict_epoch_millis(text: Column) -> Column:
     """Epoch milliseconds (UTC) of a ``yyyy-MM-dd HH:mm:ss`` time with
     two-digit fields. A day 29 to 31 past the end of its month becomes the
-    month's last day; any other out-of-range field gives null."""
-    def part(i: int) -> Column:
-        return F.regexp_extract(text, _TIME_PATTERN, i).try_cast("int")
-
-    year, month, day, hour, minute, second = (part(i) for i in range(1, 7))
-    shaped = text.rlike(_TIME_PATTERN)
-    in_range = (month.between(1, 12) & day.between(1, 31) & hour.between(0, 23)
-                & minute.between(0, 59) & second.between(0, 59))
-    ok = shaped & in_range
-    first = F.when(ok, F.try_make_timestamp(year, month, F.lit(1), F.lit(0), F.lit(0), F.lit(0)))
-    last_day = F.dayofmonth(F.last_day(first))
-    ts = F.try_make_timestamp(year, month, F.least(day, last_day), hour, minute,
-                              second.cast("decimal(8,6)"))
-    return F.when(ok, F.unix_millis(ts))
+    month's last day; any other out-of-range field gives null.
+
+    The shape is checked once with a regular expression; the fields are then
+    cut at fixed positions (cheap substrings, no regex groups).
+    """
+    def part(pos: int, n: int) -> Column:
+        return F.substring(text, pos, n).cast("int")
+
+    year, month, day = part(1, 4), part(6, 2), part(9, 2)
+    hour, minute, second = part(12, 2), part(15, 2), part(18, 2)
+    ok = (text.rlike(_TIME_PATTERN) & month.between(1, 12) & day.between(1, 31)
+          & hour.between(0, 23) & minute.between(0, 59) & second.between(0, 59))
+    month_days = F.dayofmonth(F.last_day(F.make_date(year, month, F.lit(1))))
+    date = F.make_date(year, month, F.least(day, month_days))
+    seconds = (F.unix_date(date).cast("bigint") * 86400 + hour * 3600 + minute * 60 + second)
+    return F.when(ok, seconds * 1000)
 
 
 def java_string_hash31(key: Column) -> Column:

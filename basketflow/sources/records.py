@@ -14,11 +14,12 @@ at equal record time.
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from basketflow.functions import payload as P
-from basketflow.sources.tables import LOG_RANK, read_log
+from basketflow.functions.rows import select_where
+from basketflow.sources.tables import read_log
 
 #: JSON field name and JSON type of each known payload field.
 ORDER_FIELDS = {"userName": "string", "itemName": "string", "transactionDate": "long", "quantity": "int"}
@@ -52,12 +53,12 @@ def decode_orders(log: DataFrame) -> DataFrame:
     values left out)."""
     rec = with_payload_check(distinct_records(log).where(F.col("record_value").isNotNull()), "orders")
     v = F.col("_v")
-    return rec.where("_ok").select(
-        "topic_partition", "record_offset", "record_time", "record_key",
+    return select_where(rec, F.col("_ok"), [
+        F.col("topic_partition"), F.col("record_offset"), F.col("record_time"), F.col("record_key"),
         P.field_value(v, "userName", "string").alias("user_name"),
         P.field_value(v, "itemName", "string").alias("item_name"),
         P.field_value(v, "transactionDate", "long").alias("transaction_ms"),
-        P.field_value(v, "quantity", "int").alias("quantity"))
+        P.field_value(v, "quantity", "int").alias("quantity")])
 
 
 def _decode_changelog(log: DataFrame, kind: str, key: str,
@@ -68,9 +69,9 @@ def _decode_changelog(log: DataFrame, kind: str, key: str,
     v = F.col("_v")
     cols = [F.when(~deleted, P.field_value(v, field, ftype)).alias(name)
             for field, ftype, name in values]
-    return rec.where(deleted | F.col("_ok")).select(
-        "topic_partition", "record_offset", "record_time",
-        F.col("record_key").alias(key), deleted.alias("deleted"), *cols)
+    return select_where(rec, deleted | F.col("_ok"), [
+        F.col("topic_partition"), F.col("record_offset"), F.col("record_time"),
+        F.col("record_key").alias(key), deleted.alias("deleted"), *cols])
 
 
 def decode_shoppers(log: DataFrame) -> DataFrame:
@@ -91,9 +92,9 @@ def corrupt_in(log: DataFrame, name: str) -> DataFrame:
     rec = with_payload_check(distinct_records(log).where(F.col("record_value").isNotNull()), name)
     if name != "orders":
         rec = rec.where(F.col("record_key").isNotNull())
-    return rec.where(~F.col("_ok")).select(
-        F.lit(name).alias("log"), "topic_partition", "record_offset", "record_time",
-        "record_key", "record_value")
+    return select_where(rec, ~F.col("_ok"), [
+        F.lit(name).alias("log"), F.col("topic_partition"), F.col("record_offset"), F.col("record_time"),
+        F.col("record_key"), F.col("record_value")])
 
 
 def record_event_times(log: DataFrame, name: str) -> DataFrame:
@@ -116,11 +117,6 @@ def record_event_times(log: DataFrame, name: str) -> DataFrame:
                       F.when(usable, kind_time).otherwise(fallback).alias("event_time"))
 
 
-def arrival(df: DataFrame, log: str) -> list[Column]:
-    """Arrival-order columns of a decoded log's rows."""
-    return [F.col("record_time"), F.lit(LOG_RANK[log]), F.col("topic_partition"), F.col("record_offset")]
-
-
 # --- jobs over a data root -------------------------------------------------
 
 def decode_order_records(spark: SparkSession, root: str) -> DataFrame:

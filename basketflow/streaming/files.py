@@ -58,7 +58,7 @@ class OrderFileIngestJob:
         new_lines = batch.join(seen, "file_name", "left_anti")
         checked = L.checked_orders(new_lines)
         st.write_version("rejected", batch_id, L.rejected(checked, "orders"))
-        rows = L.valid(checked).select(*L.ORDER_LINE_COLUMNS, "file_name", "line_no")
+        rows = L.valid(checked, L.ORDER_LINE_COLUMNS + ["file_name", "line_no"])
         nexts = st.read_version("next_offsets", prev, NEXT_SCHEMA)
         records = PUB.publish(rows, "user_name", PUB.ORDER_PAYLOAD, self.partitions, base_offsets=nexts)
         st.write_version("records", batch_id, records)
