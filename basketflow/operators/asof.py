@@ -64,7 +64,9 @@ def asof_lookup(facts: DataFrame, fact_key: Column, fact_order: list[Column],
         version_key.alias("_k"), *[c.alias(n) for c, n in zip(version_order, ORDER)],
         ver.alias("_ver")).where(F.col("_k").isNotNull())
 
-    keyed = f.where(F.col("_k").isNotNull()).withColumn("_b", _bucket(F.col("_t"), bucket_seconds))
+    # Facts with a null key ride along in the main window (their own
+    # (null, bucket) groups, where no version exists) and come out unmatched.
+    keyed = f.withColumn("_b", _bucket(F.col("_t"), bucket_seconds))
     v = v.withColumn("_b", _bucket(F.col("_t"), bucket_seconds))
 
     # 1. last version per (key, bucket)
@@ -72,7 +74,7 @@ def asof_lookup(facts: DataFrame, fact_key: Column, fact_order: list[Column],
         F.max_by("_ver", F.struct(*ORDER)).alias("_ver"))
 
     # 2. version carried into each (key, bucket) that holds facts
-    fact_buckets = keyed.select("_k", "_b").distinct()
+    fact_buckets = keyed.where(F.col("_k").isNotNull()).select("_k", "_b").distinct()
     marks = (fact_buckets.select("_k", "_b", F.lit(1).alias("_is_fact"), F.lit(None).cast(ver_type(v)).alias("_ver"))
              .unionByName(last_per_bucket.select("_k", "_b", F.lit(0).alias("_is_fact"), "_ver")))
     w_carry = (Window.partitionBy("_k").orderBy(F.col("_b"), F.col("_is_fact").desc())
@@ -92,11 +94,8 @@ def asof_lookup(facts: DataFrame, fact_key: Column, fact_order: list[Column],
          .orderBy(F.col("_t").asc_nulls_first(), *[F.col(c) for c in ORDER[1:]])
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     state = F.last("_ver", ignorenulls=True).over(w)
-    matched = (rows.withColumn("_state", state).where(F.col("_fact").isNotNull())
-               .select("_fact", "_state"))
-
-    unkeyed = f.where(F.col("_k").isNull()).select("_fact", F.lit(None).cast(ver_type(v)).alias("_state"))
-    both = matched.unionByName(unkeyed)
+    both = (rows.withColumn("_state", state).where(F.col("_fact").isNotNull())
+            .select("_fact", "_state"))
     found = F.col("_state").isNotNull() & ~F.col("_state.deleted")
     return both.select(
         *[F.col(f"_fact.{c}").alias(c) for c in fact_cols],

@@ -37,8 +37,14 @@ PRODUCT_COLUMNS = ["topic_partition", "record_offset", "record_time", "item_name
 
 
 def distinct_records(log: DataFrame) -> DataFrame:
-    """One row per stored record: replayed copies share (partition, offset)."""
-    return log.dropDuplicates(["topic_partition", "record_offset"])
+    """One row per stored record.
+
+    Replayed copies share (partition, offset) and are identical in every
+    column, so a plain ``distinct`` removes them: a hash aggregate on the
+    whole row with map-side partial aggregation, cheaper than keeping an
+    arbitrary row per key (which needs a sort-based aggregate).
+    """
+    return log.distinct()
 
 
 def with_payload_check(records: DataFrame, log: str) -> DataFrame:
