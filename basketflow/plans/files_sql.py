@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the export-file jobs, over views named
+"""Plain SQL (DuckDB dialect) stating what the export-file jobs compute, over views named
 after the raw tables. Tests compare the Spark jobs with it."""
 
 # Non-blank lines split into fields, with typed values and the reject reason.

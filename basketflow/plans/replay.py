@@ -263,18 +263,17 @@ def hopping_item_totals(spark: SparkSession, root: str, size_ms: int = W.HOUR_MS
 def hopping_top_items(spark: SparkSession, root: str, size_ms: int = W.HOUR_MS,
                       hop_ms: int = W.FIVE_SECONDS_MS, top_n: int = R.TOP_N) -> DataFrame:
     """Top ten items per category within each hopping window."""
-    t = hopping_item_totals(spark, root, size_ms, hop_ms)
-    ranked = R.rank_items(t, limit=top_n, by=["window_start"])
-    return ranked.select("window_start", (F.col("window_start") + F.expr(f"INTERVAL {size_ms // 1000} SECONDS"))
-                         .alias("window_end"), *R.RANKED_COLUMNS)
+    q = E.qualifying(enriched(spark, root), keep_time=True)
+    return W.hopping_top(q, size_ms, hop_ms, top_n)
 
 
 def hopping_state_records(spark: SparkSession, root: str, size_ms: int = W.HOUR_MS,
                           hop_ms: int = W.FIVE_SECONDS_MS) -> DataFrame:
     """Unranked totals per hopping window and category as keyed JSON records;
     the key is ``<category>@<window start in epoch ms>``."""
-    t = hopping_item_totals(spark, root, size_ms, hop_ms)
-    st = R.state_payload(t, with_rank=False, by=["window_start"])
+    q = E.qualifying(enriched(spark, root), keep_time=True)
+    rows = W.expanded_by_block(q, size_ms, hop_ms)
+    st = R.state_payload(rows, with_rank=False, by=["_blk", "window_start"])
     key = F.concat(F.col("category"), F.lit("@"), F.unix_millis("window_start").cast("string"))
     return st.select("window_start", "category", key.alias("record_key"),
                      F.col("state_json").alias("record_value"))

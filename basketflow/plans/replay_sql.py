@@ -1,4 +1,4 @@
-"""Reference SQL (DuckDB dialect) for the replay jobs, over views named after
+"""Plain SQL (DuckDB dialect) stating what the replay jobs compute, over views named after
 the raw tables. Tests run it next to the Spark jobs and compare results; it
 states what the jobs compute in the most direct form, with no concern for
 scale: one global arrival sequence and ``ASOF`` joins.

@@ -52,3 +52,35 @@ def test_hopping_window_membership(spark):
     starts = (spark.range(1).select(window_starts_ms(F.lit(3_600_000).cast("bigint"), 3_600_000, 5_000).alias("s"))
               .first()["s"])
     assert len(starts) == 720 and starts[0] == 5_000 and starts[-1] == 3_600_000
+
+
+def test_hopping_top_items_rank_the_totals(spark):
+    """The block-local ranking equals ranking the full window totals."""
+    from basketflow.operators import ranking
+    root = data_dir("odd")
+    totals = replay.hopping_item_totals(spark, root)
+    want = ranking.rank_items(totals, limit=10, by=["window_start", "window_end"])
+    got = replay.hopping_top_items(spark, root)
+    cols = got.columns
+    assert got.exceptAll(want.select(*cols)).count() == 0
+    assert want.select(*cols).exceptAll(got).count() == 0
+
+
+def test_hopping_state_records_hold_the_totals(spark):
+    import json
+    root = data_dir("odd")
+    size = {"size_ms": 60_000, "hop_ms": 5_000}   # short windows keep the check quick
+    totals = {(str(r.window_start), r.category, r.item_name): r
+              for r in replay.hopping_item_totals(spark, root, **size).collect()}
+    seen = 0
+    for rec in replay.hopping_state_records(spark, root, **size).collect():
+        cat, start_ms = rec.record_key.rsplit("@", 1)
+        assert cat == rec.category and int(start_ms) == int(rec.window_start.replace(tzinfo=__import__("datetime").timezone.utc).timestamp() * 1000)
+        state = json.loads(rec.record_value)
+        assert state["category"] == cat
+        for name, item in state["items"].items():
+            t = totals[(str(rec.window_start), cat, name)]
+            assert item["count"] == t.quantity and item["transactionDate"] == t.transaction_ms
+            assert "rank" not in item
+            seen += 1
+    assert seen == len(totals)
