@@ -166,7 +166,7 @@ def category_state(spark: SparkSession, root: str) -> DataFrame:
 
 def item_ranks(spark: SparkSession, root: str) -> DataFrame:
     """Every item ranked within its category by revenue, no limit."""
-    return R.rank_items(totals(spark, root), limit=None)
+    return R.rank_all_items(totals(spark, root))
 
 
 def category_top_items(spark: SparkSession, root: str, top_n: int = R.TOP_N) -> DataFrame:
