@@ -147,6 +147,17 @@ def segment_totals(spark: SparkSession, root: str) -> DataFrame:
         F.avg(F.col("_item_found").cast("double")).alias("known_item_share"))
 
 
+def segment_top_items(spark: SparkSession, root: str, top_n: int = R.TOP_N) -> DataFrame:
+    """Ten highest-revenue items per category within each buyer segment
+    (address and gender), over the purchases that count toward the
+    leaderboard, for targeting a segment."""
+    e = enriched(spark, root)
+    q = e.where(E.qualifies()).withColumn(
+        "segment", F.concat(F.col("user_address"), F.lit(","), null_text(F.col("gender"))))
+    t = T.item_totals(q, by=["segment"])
+    return R.rank_items(t, limit=top_n, by=["segment"])
+
+
 # --- totals and leaderboards ------------------------------------------------
 
 def totals(spark: SparkSession, root: str, keep_first: bool = False) -> DataFrame:
