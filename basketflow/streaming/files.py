@@ -53,23 +53,23 @@ class OrderFileIngestJob:
 
     def _process(self, batch: DataFrame, batch_id: int) -> None:
         st = self.store
+        st.begin(batch_id)
         prev = st.last_committed(before=batch_id)
         seen = st.read_version("seen_files", prev, SEEN_SCHEMA)
         new_lines = batch.join(seen, "file_name", "left_anti")
         checked = L.checked_orders(new_lines)
-        st.write_version("rejected", batch_id, L.rejected(checked, "orders"))
+        st.write_version("rejected", L.rejected(checked, "orders"))
         rows = L.valid(checked, L.ORDER_LINE_COLUMNS + ["file_name", "line_no"])
         nexts = st.read_version("next_offsets", prev, NEXT_SCHEMA)
         records = PUB.publish(rows, "user_name", PUB.ORDER_PAYLOAD, self.partitions, base_offsets=nexts)
-        st.write_version("records", batch_id, records)
-        written = st.read_version("records", batch_id, RECORD_SCHEMA)
+        written = st.write_version("records", records)
         new_nexts = (nexts.unionByName(written.groupBy("topic_partition")
                                        .agg((F.max("record_offset") + 1).alias("next_offset")))
                      .groupBy("topic_partition").agg(F.max("next_offset").alias("next_offset")))
-        st.write_version("next_offsets", batch_id, new_nexts)
-        st.write_version("seen_files", batch_id,
+        st.write_version("next_offsets", new_nexts)
+        st.write_version("seen_files",
                          seen.unionByName(new_lines.select("file_name")).distinct())
-        st.commit(batch_id)
+        st.commit()
 
     def records(self) -> DataFrame:
         return self.store.read_all("records", RECORD_SCHEMA).drop("batch_id")
