@@ -54,10 +54,11 @@ def with_payload_check(records: DataFrame, log: str) -> DataFrame:
             .withColumn("_ok", P.payload_ok(F.col("_v"), FIELDS[log])))
 
 
-def decode_orders(log: DataFrame) -> DataFrame:
-    """Typed orders from a raw order log (copies removed, null and corrupt
-    values left out)."""
-    rec = with_payload_check(distinct_records(log).where(F.col("record_value").isNotNull()), "orders")
+def decode_orders(log: DataFrame, dedup: bool = True) -> DataFrame:
+    """Typed orders from a raw order log (copies removed unless ``dedup`` is
+    off for input already free of them; null and corrupt values left out)."""
+    log = distinct_records(log) if dedup else log
+    rec = with_payload_check(log.where(F.col("record_value").isNotNull()), "orders")
     v = F.col("_v")
     return select_where(rec, F.col("_ok"), [
         F.col("topic_partition"), F.col("record_offset"), F.col("record_time"), F.col("record_key"),
@@ -68,8 +69,8 @@ def decode_orders(log: DataFrame) -> DataFrame:
 
 
 def _decode_changelog(log: DataFrame, kind: str, key: str,
-                      values: list[tuple[str, str, str]]) -> DataFrame:
-    rec = distinct_records(log).where(F.col("record_key").isNotNull())
+                      values: list[tuple[str, str, str]], dedup: bool = True) -> DataFrame:
+    rec = (distinct_records(log) if dedup else log).where(F.col("record_key").isNotNull())
     rec = with_payload_check(rec, kind)
     deleted = F.col("record_value").isNull()
     v = F.col("_v")
@@ -80,22 +81,23 @@ def _decode_changelog(log: DataFrame, kind: str, key: str,
         F.col("record_key").alias(key), deleted.alias("deleted"), *cols])
 
 
-def decode_shoppers(log: DataFrame) -> DataFrame:
+def decode_shoppers(log: DataFrame, dedup: bool = True) -> DataFrame:
     """Shopper versions and deletes (a null value deletes the key)."""
     return _decode_changelog(log, "shoppers", "user_name", [
-        ("address", "string", "user_address"), ("gender", "string", "gender"), ("age", "int", "age")])
+        ("address", "string", "user_address"), ("gender", "string", "gender"), ("age", "int", "age")], dedup)
 
 
-def decode_products(log: DataFrame) -> DataFrame:
+def decode_products(log: DataFrame, dedup: bool = True) -> DataFrame:
     """Product versions and deletes; ``type`` is the category."""
     return _decode_changelog(log, "products", "item_name", [
         ("address", "string", "item_address"), ("type", "string", "category"),
-        ("price", "number", "price")])
+        ("price", "number", "price")], dedup)
 
 
-def corrupt_in(log: DataFrame, name: str) -> DataFrame:
+def corrupt_in(log: DataFrame, name: str, dedup: bool = True) -> DataFrame:
     """Records of one log whose non-null value does not decode."""
-    rec = with_payload_check(distinct_records(log).where(F.col("record_value").isNotNull()), name)
+    log = distinct_records(log) if dedup else log
+    rec = with_payload_check(log.where(F.col("record_value").isNotNull()), name)
     if name != "orders":
         rec = rec.where(F.col("record_key").isNotNull())
     return select_where(rec, ~F.col("_ok"), [
