@@ -58,3 +58,24 @@ def checkpoint_root(spark: SparkSession) -> str:
 def fresh_state_dir(spark: SparkSession, job: str) -> str:
     """A new, unique state folder for one run of ``job`` under the checkpoint root."""
     return f"{checkpoint_root(spark)}/basketflow/{job}/{uuid.uuid4().hex}"
+
+
+def shuffle_partitions_for(input_bytes: int, target_bytes: int = 256 << 20, minimum: int = 200) -> int:
+    """A ``spark.sql.shuffle.partitions`` value for jobs reading
+    ``input_bytes``: about ``target_bytes`` of shuffled data per task (so a
+    task's sort and aggregation buffers fit executor memory), never fewer than
+    ``minimum``. Adaptive execution then coalesces partitions that turn out
+    small and splits skewed ones."""
+    return max(minimum, -(-input_bytes // target_bytes))
+
+
+def scale_conf(input_bytes: int) -> dict[str, str]:
+    """Settings for a large run: shuffle width from the input size, 256 MiB
+    scan splits, and adaptive skew handling for hot keys that escape the
+    jobs' own spreading."""
+    return {
+        "spark.sql.shuffle.partitions": str(shuffle_partitions_for(input_bytes)),
+        "spark.sql.files.maxPartitionBytes": str(256 << 20),
+        "spark.sql.adaptive.advisoryPartitionSizeInBytes": str(256 << 20),
+        "spark.sql.adaptive.skewJoin.skewedPartitionFactor": "4",
+    }
