@@ -60,13 +60,15 @@ def fresh_state_dir(spark: SparkSession, job: str) -> str:
     return f"{checkpoint_root(spark)}/basketflow/{job}/{uuid.uuid4().hex}"
 
 
-def shuffle_partitions_for(input_bytes: int, target_bytes: int = 256 << 20, minimum: int = 200) -> int:
+def shuffle_partitions_for(input_bytes: int, target_bytes: int = 1 << 30, minimum: int = 200,
+                           maximum: int = 100_000) -> int:
     """A ``spark.sql.shuffle.partitions`` value for jobs reading
-    ``input_bytes``: about ``target_bytes`` of shuffled data per task (so a
-    task's sort and aggregation buffers fit executor memory), never fewer than
-    ``minimum``. Adaptive execution then coalesces partitions that turn out
+    ``input_bytes``: one partition per ``target_bytes`` of input (the jobs'
+    map-side aggregation and projection shuffle well under their input),
+    between ``minimum`` and ``maximum`` so the shuffle's block count stays
+    manageable. Adaptive execution then coalesces partitions that turn out
     small and splits skewed ones."""
-    return max(minimum, -(-input_bytes // target_bytes))
+    return min(maximum, max(minimum, -(-input_bytes // target_bytes)))
 
 
 def scale_conf(input_bytes: int) -> dict[str, str]:
