@@ -68,7 +68,8 @@ def merge_totals(earlier: DataFrame, later: DataFrame, by: list[str] | None = No
 
 
 def _distinct_corrections(corrections: DataFrame) -> DataFrame:
-    return corrections.dropDuplicates(["correction_id"])
+    # Copies of a correction are identical rows: a hash distinct removes them.
+    return corrections.distinct()
 
 
 def put_corrections(corrections: DataFrame) -> DataFrame:

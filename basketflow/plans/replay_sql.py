@@ -14,13 +14,13 @@ WITH o_raw AS (
 ), p_raw AS (
   SELECT DISTINCT ON (topic_partition, record_offset) * FROM product_records WHERE record_key IS NOT NULL
 ), o_ok AS (
-  SELECT *, (json_valid(record_value) AND json_type(record_value) = 'OBJECT'
+  SELECT *, CASE WHEN json_valid(record_value) THEN (json_type(record_value) = 'OBJECT'
      AND coalesce(json_type(record_value, '$.userName'), 'NULL') IN ('NULL', 'VARCHAR')
      AND coalesce(json_type(record_value, '$.itemName'), 'NULL') IN ('NULL', 'VARCHAR')
      AND coalesce(json_type(record_value, '$.transactionDate'), 'NULL') IN ('NULL', 'BIGINT', 'UBIGINT')
      AND (coalesce(json_type(record_value, '$.quantity'), 'NULL') = 'NULL'
           OR (json_type(record_value, '$.quantity') IN ('BIGINT', 'UBIGINT')
-              AND TRY_CAST(json_extract(record_value, '$.quantity') AS INTEGER) IS NOT NULL))) AS ok
+              AND TRY_CAST(json_extract(record_value, '$.quantity') AS INTEGER) IS NOT NULL))) ELSE false END AS ok
   FROM o_raw WHERE record_value IS NOT NULL
 ), orders AS (
   SELECT topic_partition, record_offset, record_time, record_key,
@@ -30,13 +30,13 @@ WITH o_raw AS (
          coalesce(CAST(json_extract(record_value, '$.quantity') AS INTEGER), 0) AS quantity
   FROM o_ok WHERE ok
 ), s_ok AS (
-  SELECT *, record_value IS NULL OR (json_valid(record_value) AND json_type(record_value) = 'OBJECT'
+  SELECT *, record_value IS NULL OR CASE WHEN json_valid(record_value) THEN (json_type(record_value) = 'OBJECT'
      AND coalesce(json_type(record_value, '$.name'), 'NULL') IN ('NULL', 'VARCHAR')
      AND coalesce(json_type(record_value, '$.address'), 'NULL') IN ('NULL', 'VARCHAR')
      AND coalesce(json_type(record_value, '$.gender'), 'NULL') IN ('NULL', 'VARCHAR')
      AND (coalesce(json_type(record_value, '$.age'), 'NULL') = 'NULL'
           OR (json_type(record_value, '$.age') IN ('BIGINT', 'UBIGINT')
-              AND TRY_CAST(json_extract(record_value, '$.age') AS INTEGER) IS NOT NULL))) AS ok
+              AND TRY_CAST(json_extract(record_value, '$.age') AS INTEGER) IS NOT NULL))) ELSE false END AS ok
   FROM s_raw
 ), shoppers AS (
   SELECT topic_partition, record_offset, record_time, record_key AS user_name,
@@ -47,11 +47,11 @@ WITH o_raw AS (
               THEN coalesce(CAST(json_extract(record_value, '$.age') AS INTEGER), 0) END AS age
   FROM s_ok WHERE ok
 ), p_ok AS (
-  SELECT *, record_value IS NULL OR (json_valid(record_value) AND json_type(record_value) = 'OBJECT'
+  SELECT *, record_value IS NULL OR CASE WHEN json_valid(record_value) THEN (json_type(record_value) = 'OBJECT'
      AND coalesce(json_type(record_value, '$.itemName'), 'NULL') IN ('NULL', 'VARCHAR')
      AND coalesce(json_type(record_value, '$.address'), 'NULL') IN ('NULL', 'VARCHAR')
      AND coalesce(json_type(record_value, '$.type'), 'NULL') IN ('NULL', 'VARCHAR')
-     AND coalesce(json_type(record_value, '$.price'), 'NULL') IN ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE')) AS ok
+     AND coalesce(json_type(record_value, '$.price'), 'NULL') IN ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE')) ELSE false END AS ok
   FROM p_raw
 ), products AS (
   SELECT topic_partition, record_offset, record_time, record_key AS item_name,
@@ -215,3 +215,79 @@ SELECT make_timestamp(ws * 1000) AS window_start, make_timestamp((ws + 3600000)
        arg_min(price, seq) * sum(quantity) AS amount, arg_min(transaction_ms, seq) AS transaction_ms
 FROM win GROUP BY ws, category, item_name
 """
+
+CORRUPT_RECORDS_SQL = DECODED_CTES + """
+SELECT 'orders' AS log, topic_partition, record_offset, record_time, record_key, record_value FROM o_ok WHERE NOT ok
+UNION ALL
+SELECT 'shoppers', topic_partition, record_offset, record_time, record_key, record_value FROM s_ok
+WHERE record_value IS NOT NULL AND NOT ok
+UNION ALL
+SELECT 'products', topic_partition, record_offset, record_time, record_key, record_value FROM p_ok
+WHERE record_value IS NOT NULL AND NOT ok
+"""
+
+RECORD_EVENT_TIMES_SQL = DECODED_CTES + """
+, all_o AS (SELECT DISTINCT topic_partition, record_offset FROM order_records)
+, all_s AS (SELECT DISTINCT topic_partition, record_offset, record_key, record_value FROM shopper_records)
+, all_p AS (SELECT DISTINCT topic_partition, record_offset, record_key, record_value FROM product_records)
+SELECT 'orders' AS log, a.topic_partition, a.record_offset,
+       coalesce(make_timestamp(o.transaction_ms * 1000), TIMESTAMP '2015-11-10 00:00:10') AS event_time
+FROM all_o a LEFT JOIN orders o USING (topic_partition, record_offset)
+UNION ALL
+SELECT 'shoppers', topic_partition, record_offset,
+       CASE WHEN NOT coalesce(json_valid(record_value), false) THEN TIMESTAMP '2015-11-10 00:00:10'
+            WHEN json_type(record_value) = 'OBJECT'
+             AND coalesce(json_type(record_value, '$.name'), 'NULL') IN ('NULL', 'VARCHAR')
+             AND coalesce(json_type(record_value, '$.address'), 'NULL') IN ('NULL', 'VARCHAR')
+             AND coalesce(json_type(record_value, '$.gender'), 'NULL') IN ('NULL', 'VARCHAR')
+             AND (coalesce(json_type(record_value, '$.age'), 'NULL') = 'NULL'
+                  OR (json_type(record_value, '$.age') IN ('BIGINT', 'UBIGINT')
+                      AND TRY_CAST(json_extract(record_value, '$.age') AS INTEGER) IS NOT NULL))
+            THEN TIMESTAMP '2015-12-11 00:00:10' ELSE TIMESTAMP '2015-11-10 00:00:10' END
+FROM all_s
+UNION ALL
+SELECT 'products', topic_partition, record_offset,
+       CASE WHEN NOT coalesce(json_valid(record_value), false) THEN TIMESTAMP '2015-11-10 00:00:10'
+            WHEN json_type(record_value) = 'OBJECT'
+             AND coalesce(json_type(record_value, '$.itemName'), 'NULL') IN ('NULL', 'VARCHAR')
+             AND coalesce(json_type(record_value, '$.address'), 'NULL') IN ('NULL', 'VARCHAR')
+             AND coalesce(json_type(record_value, '$.type'), 'NULL') IN ('NULL', 'VARCHAR')
+             AND coalesce(json_type(record_value, '$.price'), 'NULL') IN ('NULL', 'BIGINT', 'UBIGINT', 'DOUBLE')
+            THEN TIMESTAMP '2015-12-11 01:00:10' ELSE TIMESTAMP '2015-11-10 00:00:10' END
+FROM all_p
+"""
+
+_CURRENT_SNAPSHOTS = """
+, s_latest AS (
+  SELECT user_name, struct_extract(s, 'user_address') AS user_address, struct_extract(s, 'gender') AS gender,
+         struct_extract(s, 'age') AS age FROM (
+    SELECT user_name, arg_max(struct_pack(deleted, user_address, gender, age),
+                              struct_pack(record_time, topic_partition, record_offset)) AS s
+    FROM shoppers GROUP BY user_name) WHERE NOT struct_extract(s, 'deleted')
+), p_latest AS (
+  SELECT item_name, struct_extract(p, 'item_address') AS item_address, struct_extract(p, 'category') AS category,
+         struct_extract(p, 'price') AS price FROM (
+    SELECT item_name, arg_max(struct_pack(deleted, item_address, category, price),
+                              struct_pack(record_time, topic_partition, record_offset)) AS p
+    FROM products GROUP BY item_name) WHERE NOT struct_extract(p, 'deleted')
+)
+"""
+
+ORDERS_WITH_USERS_SQL = DECODED_CTES + _CURRENT_SNAPSHOTS + """
+SELECT o.topic_partition, o.record_offset, o.record_key, o.item_name, o.transaction_ms, o.quantity,
+       s.user_address, s.gender, s.age
+FROM orders o LEFT JOIN s_latest s ON s.user_name = o.record_key
+"""
+
+ORDERS_WITH_ITEMS_SQL = DECODED_CTES + _CURRENT_SNAPSHOTS + """
+SELECT o.topic_partition, o.record_offset, o.record_key, o.item_name, o.transaction_ms, o.quantity,
+       s.user_address, s.gender, s.age, p.item_address, p.category, p.price
+FROM orders o LEFT JOIN s_latest s ON s.user_name = o.record_key
+LEFT JOIN p_latest p ON p.item_name = o.item_name
+"""
+
+SEGMENT_PURCHASE_LINES_SQL = DECODED_CTES + """
+SELECT topic_partition, record_offset, user_address || ',' || coalesce(gender, 'null') AS segment, quantity,
+       price * quantity AS amount
+FROM enriched WHERE user_found AND user_address IS NOT NULL AND age BETWEEN 18 AND 35
+"""

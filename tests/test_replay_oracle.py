@@ -5,6 +5,7 @@ import pytest
 
 from basketflow.plans import replay
 from basketflow.plans import replay_sql as SQL
+from basketflow.sources.records import corrupt_records, record_event_times_job
 from tests.oracle import assert_same, data_dir, duck
 
 CASES = {
@@ -23,6 +24,11 @@ CASES = {
     "item_totals": (replay.item_totals, SQL.ITEM_TOTALS_SQL),
     "item_ranks": (replay.item_ranks, SQL.ITEM_RANKS_SQL),
     "category_top_items": (replay.category_top_items, SQL.CATEGORY_TOP_ITEMS_SQL),
+    "corrupt_records": (corrupt_records, SQL.CORRUPT_RECORDS_SQL),
+    "record_event_times": (record_event_times_job, SQL.RECORD_EVENT_TIMES_SQL),
+    "orders_with_users": (replay.orders_with_users, SQL.ORDERS_WITH_USERS_SQL),
+    "orders_with_items": (replay.orders_with_items, SQL.ORDERS_WITH_ITEMS_SQL),
+    "segment_purchase_lines": (replay.segment_purchase_lines, SQL.SEGMENT_PURCHASE_LINES_SQL),
 }
 
 
