@@ -48,12 +48,23 @@ def asof_lookup(facts: DataFrame, fact_key: Column, fact_order: list[Column],
                 versions: DataFrame, version_key: Column, version_order: list[Column],
                 deleted: Column, payload: list[str],
                 bucket_seconds: int = DEFAULT_BUCKET_SECONDS,
-                found_col: str = "_found") -> DataFrame:
+                found_col: str = "_found", drop_fact_copies: bool = False,
+                fact_times: DataFrame | None = None) -> DataFrame:
     """Add ``payload`` columns of the last version before each fact.
 
     ``deleted`` marks version rows that delete the key. Payload columns are
     null when the key is null, has no earlier version, or was last deleted;
     ``found_col`` says whether a live version was found.
+
+    With ``drop_fact_copies``, facts equal in their whole arrival position are
+    copies of one record (identical rows) and only one is kept. They sit next
+    to each other in the window's order, so this costs no extra shuffle or
+    sort: the caller can skip a separate de-duplication pass over the facts.
+    Repeated versions need no such care (the last one wins either way).
+
+    ``fact_times`` (columns ``_k``, ``_t``) may give a cheaper superset of the
+    facts' keys and times (for example straight from the raw log, before
+    parsing); it only decides which buckets get a carried-in version.
     """
     fact_cols = facts.columns
     f = facts.select(
@@ -74,7 +85,9 @@ def asof_lookup(facts: DataFrame, fact_key: Column, fact_order: list[Column],
         F.max_by("_ver", F.struct(*ORDER)).alias("_ver"))
 
     # 2. version carried into each (key, bucket) that holds facts
-    fact_buckets = keyed.where(F.col("_k").isNotNull()).select("_k", "_b").distinct()
+    times = fact_times if fact_times is not None else keyed
+    fact_buckets = (times.where(F.col("_k").isNotNull())
+                    .select("_k", _bucket(F.col("_t"), bucket_seconds).alias("_b")).distinct())
     marks = (fact_buckets.select("_k", "_b", F.lit(1).alias("_is_fact"), F.lit(None).cast(ver_type(v)).alias("_ver"))
              .unionByName(last_per_bucket.select("_k", "_b", F.lit(0).alias("_is_fact"), "_ver")))
     w_carry = (Window.partitionBy("_k").orderBy(F.col("_b"), F.col("_is_fact").desc())
@@ -94,8 +107,18 @@ def asof_lookup(facts: DataFrame, fact_key: Column, fact_order: list[Column],
          .orderBy(F.col("_t").asc_nulls_first(), *[F.col(c) for c in ORDER[1:]])
          .rowsBetween(Window.unboundedPreceding, Window.currentRow))
     state = F.last("_ver", ignorenulls=True).over(w)
-    both = (rows.withColumn("_state", state).where(F.col("_fact").isNotNull())
-            .select("_fact", "_state"))
+    w_rows = Window.partitionBy("_k", "_b").orderBy(F.col("_t").asc_nulls_first(), *[F.col(c) for c in ORDER[1:]])
+    rows = rows.withColumn("_state", state)
+    keep = F.col("_fact").isNotNull()
+    if drop_fact_copies:
+        # Versions come from other logs (another ``_r``), so a row equal to
+        # its predecessor in the whole position is a copy of the same fact.
+        same = F.lit(True)
+        for c in ORDER:
+            same = same & F.coalesce(F.lag(c).over(w_rows) == F.col(c), F.lit(False))
+        rows = rows.withColumn("_copy", same)
+        keep = keep & ~F.col("_copy")
+    both = rows.where(keep).select("_fact", "_state")
     found = F.col("_state").isNotNull() & ~F.col("_state.deleted")
     return both.select(
         *[F.col(f"_fact.{c}").alias(c) for c in fact_cols],

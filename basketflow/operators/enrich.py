@@ -39,29 +39,41 @@ def _log_position(log: str) -> list[Column]:
 
 
 def asof_users(orders: DataFrame, shoppers: DataFrame,
-               bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+               bucket_seconds: int = DEFAULT_BUCKET_SECONDS, drop_order_copies: bool = False,
+               order_log: DataFrame | None = None) -> DataFrame:
     """Orders with the buyer's shopper version current at arrival; adds
-    ``_user_found``."""
+    ``_user_found``. ``drop_order_copies`` removes stored copies of an order
+    inside the lookup (orders need not be de-duplicated first); ``order_log``,
+    the raw order log, lets the lookup take buyer keys and times without
+    parsing payloads a second time."""
+    times = None
+    if order_log is not None:
+        times = order_log.select(F.col("record_key").alias("_k"), F.col("record_time").alias("_t"))
     return asof_lookup(orders, F.col("record_key"), _order_position(),
                        shoppers, F.col("user_name"), _log_position("shoppers"),
-                       F.col("deleted"), USER_ATTRS, bucket_seconds, found_col="_user_found")
+                       F.col("deleted"), USER_ATTRS, bucket_seconds, found_col="_user_found",
+                       drop_fact_copies=drop_order_copies, fact_times=times)
 
 
 def asof_items(orders: DataFrame, products: DataFrame,
-               bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+               bucket_seconds: int = DEFAULT_BUCKET_SECONDS, drop_order_copies: bool = False) -> DataFrame:
     """Orders with the product version current at arrival; adds ``_item_found``."""
     return asof_lookup(orders, F.col("item_name"), _order_position(),
                        products, F.col("item_name"), _log_position("products"),
-                       F.col("deleted"), ITEM_ATTRS, bucket_seconds, found_col="_item_found")
+                       F.col("deleted"), ITEM_ATTRS, bucket_seconds, found_col="_item_found",
+                       drop_fact_copies=drop_order_copies)
 
 
 def enrich_asof(orders: DataFrame, shoppers: DataFrame, products: DataFrame,
-                bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+                bucket_seconds: int = DEFAULT_BUCKET_SECONDS, drop_order_copies: bool = False,
+                order_log: DataFrame | None = None) -> DataFrame:
     """Decoded orders with buyer and product as they stood at arrival, plus
-    ``amount = price * quantity`` and the two ``_found`` flags."""
+    ``amount = price * quantity`` and the two ``_found`` flags.
+    ``drop_order_copies`` lets ``orders`` still hold stored copies; they are
+    removed inside the first lookup, saving a shuffle of the order log."""
     o = orders.select("topic_partition", "record_offset", "record_time", "record_key",
                       "item_name", "transaction_ms", "quantity")
-    with_users = asof_users(o, shoppers, bucket_seconds)
+    with_users = asof_users(o, shoppers, bucket_seconds, drop_order_copies, order_log)
     with_items = asof_items(with_users, products, bucket_seconds)
     return with_items.withColumn("amount", F.col("price") * F.col("quantity"))
 

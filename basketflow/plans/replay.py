@@ -81,20 +81,37 @@ def orders_with_items(spark: SparkSession, root: str) -> DataFrame:
 # --- enrichment as of arrival ----------------------------------------------
 
 def enriched(spark: SparkSession, root: str, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
-    """Enriched orders with the internal ``_found`` flags."""
-    return E.enrich_asof(orders(spark, root), shoppers(spark, root), products(spark, root), bucket_seconds)
+    """Enriched orders with the internal ``_found`` flags.
+
+    The logs are decoded without a separate de-duplication pass: order copies
+    are dropped inside the first as-of lookup (same shuffle), and repeated
+    dimension versions do not change which version is last.
+    """
+    raw = read_log(spark, root, "orders")
+    o = D.decode_orders(raw, dedup=False)
+    s = D.decode_shoppers(read_log(spark, root, "shoppers"), dedup=False)
+    p = D.decode_products(read_log(spark, root, "products"), dedup=False)
+    return E.enrich_asof(o, s, p, bucket_seconds, drop_order_copies=True, order_log=raw)
+
+
+def _orders_with_copies(spark: SparkSession, root: str) -> DataFrame:
+    return D.decode_orders(read_log(spark, root, "orders"), dedup=False).select(*_ORDER_OUT, "record_time")
 
 
 def orders_asof_users(spark: SparkSession, root: str) -> DataFrame:
-    """Each order with the buyer's shopper version current at its arrival."""
-    o = orders(spark, root).select(*_ORDER_OUT, "record_time")
-    return E.asof_users(o, shoppers(spark, root)).select(*_ORDER_OUT, *E.USER_ATTRS)
+    """Each order with the buyer's shopper version current at its arrival
+    (order copies are dropped inside the lookup)."""
+    s = D.decode_shoppers(read_log(spark, root, "shoppers"), dedup=False)
+    return (E.asof_users(_orders_with_copies(spark, root), s, drop_order_copies=True,
+                         order_log=read_log(spark, root, "orders"))
+            .select(*_ORDER_OUT, *E.USER_ATTRS))
 
 
 def orders_asof_items(spark: SparkSession, root: str) -> DataFrame:
     """Each order with the product version current at its arrival."""
-    o = orders(spark, root).select(*_ORDER_OUT, "record_time")
-    return E.asof_items(o, products(spark, root)).select(*_ORDER_OUT, *E.ITEM_ATTRS)
+    p = D.decode_products(read_log(spark, root, "products"), dedup=False)
+    return (E.asof_items(_orders_with_copies(spark, root), p, drop_order_copies=True)
+            .select(*_ORDER_OUT, *E.ITEM_ATTRS))
 
 
 def enriched_orders(spark: SparkSession, root: str) -> DataFrame:
