@@ -100,3 +100,25 @@ def test_distributed_ranking_equals_window_ranking(spark, partitions):
     got = ranking.rank_all_items(totals, partitions=partitions)
     want = ranking.rank_items(totals, limit=None)
     assert sorted(got.collect()) == sorted(want.collect())
+
+
+@pytest.mark.parametrize("bucket_seconds", [1, 7, 3600, 86400 * 40])
+def test_asof_result_does_not_depend_on_bucket_width(spark, bucket_seconds):
+    root = data_dir("odd")
+    base = replay.enriched(spark, root).select("topic_partition", "record_offset", "user_address", "age",
+                                               "category", "price")
+    other = replay.enriched(spark, root, bucket_seconds=bucket_seconds).select(*base.columns)
+    assert base.exceptAll(other).count() == 0 and other.exceptAll(base).count() == 0
+
+
+@pytest.mark.parametrize("partitions", ["1", "3", "17"])
+def test_leaderboard_does_not_depend_on_shuffle_width(spark, partitions):
+    root = data_dir("odd")
+    want = sorted(replay.category_top_items(spark, root).collect())
+    old = spark.conf.get("spark.sql.shuffle.partitions")
+    spark.conf.set("spark.sql.shuffle.partitions", partitions)
+    try:
+        got = sorted(replay.category_top_items(spark, root).collect())
+    finally:
+        spark.conf.set("spark.sql.shuffle.partitions", old)
+    assert got == want
