@@ -10,7 +10,7 @@ row in each category.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 TOTALS_COLUMNS = ["category", "item_name", "price", "quantity", "amount", "transaction_ms"]
@@ -22,28 +22,53 @@ def _finish(df: DataFrame) -> DataFrame:
                      (F.col("price") * F.col("quantity")).alias("amount"), "transaction_ms")
 
 
+_DEC = "decimal(38,0)"
+
+
+def log_position_key(time: str = "record_time", partition: str = "topic_partition",
+                     offset: str = "record_offset") -> Column:
+    """A record's log position (time, partition, offset) packed into one
+    ``decimal(38,0)`` that orders exactly like the tuple.
+
+    A single fixed-width ordering key keeps ``min_by`` in a hash aggregate
+    (a struct key forces a sort-based one). It holds partitions below 10^4 and
+    offsets below 10^15; a record outside that range fails the job rather than
+    being ordered wrongly.
+    """
+    fits = F.col(partition).between(0, 9_999) & F.col(offset).between(0, 10 ** 15 - 1)
+    packed = (F.unix_micros(F.col(time)).cast(_DEC) * F.expr(f"CAST('{10 ** 19}' AS {_DEC})")
+              + F.col(partition).cast(_DEC) * F.expr(f"CAST('{10 ** 15}' AS {_DEC})") + F.col(offset).cast(_DEC))
+    return F.when(fits, packed).otherwise(
+        F.raise_error(F.lit("log partition or offset too large for the packed position")).cast(_DEC))
+
+
 def item_totals(purchases: DataFrame, by: list[str] | None = None,
                 order: list[str] | None = None, keep_first: bool = False) -> DataFrame:
     """Totals per category and item (and per ``by`` columns, placed first)
     from purchase lines.
 
-    ``order`` names the arrival-order columns (default ``record_time,
-    topic_partition, record_offset``). The aggregate is partial (map-side)
-    before the shuffle, so a hot item costs one row per task to move.
-    ``keep_first`` keeps the first purchase's position as ``_first``.
+    ``order`` names the arrival-order columns; by default the log position
+    ``record_time, topic_partition, record_offset``, packed into one key so
+    the aggregate stays hash-based. The aggregate is partial (map-side) before
+    the shuffle, so a hot item costs one row per task to move. ``keep_first``
+    keeps the first purchase's position as ``_first``.
     """
     by = by or []
-    order = order or ["record_time", "topic_partition", "record_offset"]
-    pos = F.struct(*order)
-    aggs = [F.sum("quantity").alias("quantity"),
-            F.min_by(F.struct("price", "transaction_ms"), pos).alias("_f")]
+    if order is None:
+        pos = log_position_key()
+        firsts = [F.min_by("price", pos).alias("_price"), F.min_by("transaction_ms", pos).alias("_ms")]
+    else:
+        pos = F.struct(*order)
+        first = F.min_by(F.struct("price", "transaction_ms"), pos)
+        firsts = [first.getField("price").alias("_price"), first.getField("transaction_ms").alias("_ms")]
+    aggs = [F.sum("quantity").alias("quantity"), *firsts]
     if keep_first:
         aggs.append(F.min(pos).alias("_first"))
     agg = purchases.groupBy(*by, *KEY).agg(*aggs)
-    return agg.select(*by, *KEY, F.col("_f.price").alias("price"),
+    return agg.select(*by, *KEY, F.col("_price").alias("price"),
                       F.col("quantity").cast("bigint").alias("quantity"),
-                      (F.col("_f.price") * F.col("quantity")).alias("amount"),
-                      F.col("_f.transaction_ms").alias("transaction_ms"),
+                      (F.col("_price") * F.col("quantity")).alias("amount"),
+                      F.col("_ms").alias("transaction_ms"),
                       *(["_first"] if keep_first else []))
 
 
