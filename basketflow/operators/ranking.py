@@ -84,12 +84,13 @@ def category_state(totals: DataFrame, by: list[str] | None = None) -> DataFrame:
     """One row per category with a map of every item's totals (unranked).
 
     This is the aggregate state itself: its size is the category's item
-    count, so it suits reporting, not unbounded categories.
+    count, so it suits reporting, not unbounded categories. Entries are in
+    item-name order, so the output is deterministic.
     """
     by = by or []
     entry = F.struct(F.col("item_name"), F.struct("price", "quantity", "amount", "transaction_ms"))
     return (totals.groupBy(*by, "category")
-            .agg(F.map_from_entries(F.collect_list(entry)).alias("items")))
+            .agg(F.map_from_entries(F.array_sort(F.collect_list(entry))).alias("items")))
 
 
 def state_payload(totals: DataFrame, with_rank: bool = True, by: list[str] | None = None) -> DataFrame:
@@ -102,7 +103,7 @@ def state_payload(totals: DataFrame, with_rank: bool = True, by: list[str] | Non
     entry = F.struct(F.col("item_name"), item_sum_struct(
         F.col("item_name"), F.col("category"), F.col("price"), F.col("quantity"),
         F.col("amount"), rank, F.col("transaction_ms")))
-    grouped = totals.groupBy(*by, "category").agg(F.map_from_entries(F.collect_list(entry)).alias("items"))
+    grouped = totals.groupBy(*by, "category").agg(F.map_from_entries(F.array_sort(F.collect_list(entry))).alias("items"))
     return grouped.select(*by, "category",
                           to_json_keep_nulls(F.struct("category", "items")).alias("state_json"))
 
