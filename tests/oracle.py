@@ -1,4 +1,4 @@
-"""Comparing a Spark result with reference SQL run by DuckDB over the same
+"""Comparing a Spark result with plain SQL run by DuckDB over the same
 Parquet tables."""
 
 from __future__ import annotations

@@ -1,4 +1,4 @@
-"""The replay jobs against their reference SQL, on the dirty sample (nulls,
+"""The replay jobs against plain SQL statements of what they compute, on the dirty sample (nulls,
 copies, repeated keys) and on a clean scale sample."""
 
 import pytest
