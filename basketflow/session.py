@@ -40,13 +40,16 @@ def ensure_utc(spark: SparkSession) -> None:
 def checkpoint_root(spark: SparkSession) -> str:
     """The shared folder the cluster names for checkpoints and saved state.
 
-    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder).
+    Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder,
+    or ``spark.sql.streaming.checkpointLocation``).
     Jobs never fall back to a machine-local folder: on a cluster, state must
     live where every executor and a restarted driver can reach it.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
+    if not root:
+        root = spark.conf.get("spark.sql.streaming.checkpointLocation", None)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "
