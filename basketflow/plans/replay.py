@@ -152,13 +152,14 @@ def segment_purchase_lines(spark: SparkSession, root: str) -> DataFrame:
 
 
 def segment_totals(spark: SparkSession, root: str) -> DataFrame:
-    """Per buyer segment (address and gender): purchases, distinct buyers,
-    total quantity, revenue of purchases with a known product, and the share
-    of purchases whose product was known."""
+    """Per buyer segment (address and gender): purchases, distinct buyers
+    (exact; Spark de-duplicates (segment, buyer) pairs map-side first), total
+    quantity, revenue of purchases with a known product, and the share of
+    purchases whose product was known."""
     rows = _segment_rows(spark, root)
     return rows.groupBy("segment", "user_address", "gender").agg(
         F.count(F.lit(1)).alias("purchases"),
-        F.approx_count_distinct("record_key").alias("buyers_approx"),
+        F.count_distinct("record_key").alias("buyers"),
         F.sum("quantity").cast("bigint").alias("quantity"),
         F.sum("amount").alias("amount"),
         F.avg(F.col("_item_found").cast("double")).alias("known_item_share"))
