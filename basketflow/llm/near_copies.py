@@ -147,8 +147,10 @@ def near_copies(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     # One document stands for all with the same text.
     firsts = signed.where("doc_id is not null").groupBy("digest").agg(F.min("doc_id").alias("first"))
     alone = saved(signed.join(firsts.withColumnRenamed("first", "doc_id"), ["doc_id", "digest"], "left_semi")
-                  .dropDuplicates(["doc_id"]).select("doc_id", F.explode("bands").alias("band")), "near_copies")
-    roots = components(_links(texts, alone, similarity))
+                  .dropDuplicates(["doc_id"]).select("doc_id", "bands"), "near_copies")
+    near = _near_centres(texts, alone, similarity)
+    links = near.union(_between_classes(texts, alone, components(near), similarity))
+    roots = components(links)
     classes = firsts.join(roots, F.col("first") == F.col("node"), "left").select(
         "digest", F.coalesce("root", "first").alias("class_id"))
     named = signed.select("doc_id", "digest").join(classes, "digest", "left")
@@ -156,40 +158,76 @@ def near_copies(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
                         (F.col("doc_id").isNull() | (F.col("doc_id") == F.col("class_id"))).alias("kept"))
 
 
-def _links(texts: DataFrame, members: DataFrame, similarity: float) -> DataFrame:
-    """Verified links between documents that share a band.
-
-    In a small group every pair is a candidate. A large group is compared with
-    its most central member (the one with most company over all bands); those
-    that are not linked to it form the group of the next round."""
-    links = None
+def _spokes(members: DataFrame) -> DataFrame:
+    """Each member of a band (``doc_id``, ``band``, ``n`` in it) with the band's centre: the one with most company in all bands."""
+    company = members.groupBy("doc_id").agg(F.sum("n").alias("company"))
+    centres = (members.join(company, "doc_id").groupBy("band")
+               .agg(F.max(F.struct("company", (-F.col("doc_id")).alias("minus"))).alias("top"))
+               .select("band", F.col("top.company").alias("company"), (-F.col("top.minus")).alias("centre")))
+    return members.join(centres, "band").where("doc_id <> centre")
+
+
+def _near_centres(texts: DataFrame, alone: DataFrame, similarity: float) -> DataFrame:
+    """Links of documents to one central document each, found by the first few bands: large groups fall into place here."""
+    members = alone.select("doc_id", F.explode(F.slice("bands", 1, 4)).alias("band"))
+    sizes = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
+    best = _spokes(saved(members.join(sizes, "band"), "near_copies")).groupBy("doc_id").agg(
+        F.max(F.struct("company", "centre")).alias("best"))
+    pairs = best.select(F.least("doc_id", "best.centre").alias("a"), F.greatest("doc_id", "best.centre").alias("b")).distinct()
+    return saved(_verified(texts, pairs, similarity).where("linked").select("a", "b"), "near_copies")
+
+
+def _between_classes(texts: DataFrame, alone: DataFrame, roots: DataFrame, similarity: float) -> DataFrame:
+    """Links between documents of different classes that share any band.
+
+    A class sends its first and last member of a band. In a small group every
+    pair is compared. A large group is compared with its centre, and those that
+    are not linked to it form the group of the next round; the last round
+    compares all pairs that are left."""
+    members = (alone.join(roots, F.col("doc_id") == F.col("node"), "left")
+               .select(F.coalesce("root", "doc_id").alias("root"), "doc_id", F.explode("bands").alias("band"))
+               .groupBy("band", "root").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")))
+    lone = members.groupBy("band").agg(F.count("*").alias("classes")).where("classes > 1").select("band")
+    members = saved(members.join(lone, "band").select(
+        "band", "root", F.explode(F.array_distinct(F.array("low", "high"))).alias("doc_id")), "near_copies")
+    links = texts.sparkSession.createDataFrame([], "a long, b long")
     for last in (False, False, True):
         sizes = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
         shared = saved(members.join(sizes, "band"), "near_copies")
         if shared.isEmpty():
             break
         small = shared if last else shared.where(F.col("n") <= SMALL_GROUP)
-        pairs = small.select("band", F.col("doc_id").alias("a")).join(
-            small.select("band", F.col("doc_id").alias("b")), "band").where("a < b").select("a", "b")
-        large = shared.where(F.lit(not last) & (F.col("n") > SMALL_GROUP))
-        company = large.groupBy("doc_id").agg(F.sum("n").alias("company"))
-        centres = (large.join(company, "doc_id").groupBy("band")
-                   .agg(F.max_by("doc_id", F.struct("company", -F.col("doc_id"))).alias("centre")))
-        spokes = large.join(centres, "band").where("doc_id <> centre").select(
-            "band", F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b"), "doc_id")
+        pairs = small.select("band", F.col("doc_id").alias("a"), F.col("root").alias("root_a")).join(
+            small.select("band", F.col("doc_id").alias("b"), F.col("root").alias("root_b")), "band").where(
+            "a < b and root_a <> root_b").select("a", "b")
+        spokes = _spokes(shared.where(F.lit(not last) & (F.col("n") > SMALL_GROUP))).select(
+            "band", "root", "doc_id", F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b"))
         found = saved(_verified(texts, pairs.union(spokes.select("a", "b")).distinct(), similarity), "near_copies")
-        good = found.where("linked").select("a", "b")
-        links = good if links is None else links.union(good)
-        members = saved(spokes.join(found.where("not linked"), ["a", "b"], "left_semi").select("doc_id", "band"), "near_copies")
-    return links if links is not None else members.select(F.col("doc_id").alias("a"), F.col("doc_id").alias("b")).limit(0)
+        links = links.union(found.where("linked").select("a", "b"))
+        members = saved(spokes.join(found.where("not linked"), ["a", "b"], "left_semi").select("doc_id", "band", "root"), "near_copies")
+    return links
+
+
+def _among(rows: DataFrame, ids: DataFrame) -> DataFrame:
+    """The rows whose ``doc_id`` is among ``ids``, and by chance a few others.
+
+    Ids set bits in a bitmap of at most 8 MB, which goes to every task: long
+    texts that nobody asked for are left out before any shuffle."""
+    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 26))
+    bits = ids.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
+    at = F.bitmap_bit_position(place)
+    byte = F.conv(F.hex(F.substring(F.col("bits"), (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
+    found = rows.join(F.broadcast(bits), F.bitmap_bucket_number(place) == F.col("part"))
+    return found.where(F.bit_get(byte, (at % 8).cast("int")) == 1).select(rows.columns)
 
 
 def _verified(texts: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
     """``a``, ``b`` and whether their multisets overlap enough."""
     pairs = saved(pairs, "near_copies")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    found = saved(texts.join(wanted, "doc_id", "left_semi").dropDuplicates(["doc_id"])
-                  .mapInArrow(_bag_rows, "doc_id long, bag binary"), "near_copies")
+    found = saved(_among(texts, wanted).mapInArrow(_bag_rows, "doc_id long, bag binary")
+                  .groupBy("doc_id").agg(F.first("bag").alias("bag")), "near_copies")
     both = (pairs.join(found.select(F.col("doc_id").alias("a"), F.col("bag").alias("bag_a")), "a")
             .join(found.select(F.col("doc_id").alias("b"), F.col("bag").alias("bag_b")), "b"))
     return both.mapInArrow(_verify(similarity), "a long, b long, linked boolean")
