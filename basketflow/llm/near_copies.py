@@ -19,6 +19,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from basketflow.llm.components import components
 from basketflow.llm.saved import saved, table
+from basketflow.llm.sieve import among
 from basketflow.llm.words import groups, mix, shingles, word_hashes
 
 #: Bands and components per band: of pairs at similarity 0.8, one in 3,000 shares no band.
@@ -208,25 +209,11 @@ def _between_classes(texts: DataFrame, alone: DataFrame, roots: DataFrame, simil
     return links
 
 
-def _among(rows: DataFrame, ids: DataFrame) -> DataFrame:
-    """The rows whose ``doc_id`` is among ``ids``, and by chance a few others.
-
-    Ids set bits in a bitmap of at most 8 MB, which goes to every task: long
-    texts that nobody asked for are left out before any shuffle."""
-    place = F.pmod(F.xxhash64("doc_id"), F.lit(1 << 26))
-    bits = ids.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("part")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("bits"))
-    at = F.bitmap_bit_position(place)
-    byte = F.conv(F.hex(F.substring(F.col("bits"), (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
-    found = rows.join(F.broadcast(bits), F.bitmap_bucket_number(place) == F.col("part"))
-    return found.where(F.bit_get(byte, (at % 8).cast("int")) == 1).select(rows.columns)
-
-
 def _verified(texts: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
     """``a``, ``b`` and whether their multisets overlap enough."""
     pairs = saved(pairs, "near_copies")
     wanted = pairs.select(F.explode(F.array("a", "b")).alias("doc_id")).distinct()
-    found = saved(_among(texts, wanted).mapInArrow(_bag_rows, "doc_id long, bag binary")
+    found = saved(among(texts, "doc_id", wanted).mapInArrow(_bag_rows, "doc_id long, bag binary")
                   .groupBy("doc_id").agg(F.first("bag").alias("bag")), "near_copies")
     both = (pairs.join(found.select(F.col("doc_id").alias("a"), F.col("bag").alias("bag_a")), "a")
             .join(found.select(F.col("doc_id").alias("b"), F.col("bag").alias("bag_b")), "b"))
