@@ -19,7 +19,7 @@ def saved(df: DataFrame, job: str) -> DataFrame:
     re-read of the written files."""
     spark = df.sparkSession
     path = fresh_state_dir(spark, job)
-    df.write.parquet(path)
+    df.write.option("compression", "zstd").parquet(path)
     return spark.read.schema(df.schema).parquet(path)
 
 
