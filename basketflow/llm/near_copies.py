@@ -112,14 +112,24 @@ def _bag_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
                 names=["doc_id", "bag"])
 
 
+def _numbered(bag: np.ndarray) -> np.ndarray:
+    """A sorted multiset as a set: the k-th copy of a value is an element of its own."""
+    return mix(bag + _U(1)) + (np.arange(len(bag)) - np.searchsorted(bag, bag)).astype(np.uint64)
+
+
+def _elements(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+    for batch in _bag_rows(batches):
+        for doc_id, bag in zip(batch.column("doc_id").to_pylist(), batch.column("bag"), strict=True):
+            found = _numbered(np.frombuffer(bag.as_buffer(), np.uint64))
+            yield pa.RecordBatch.from_arrays([pa.array(np.full(len(found), doc_id)), pa.array(found.view(np.int64))], names=["doc_id", "element"])
+
+
 def overlap(a: np.ndarray, b: np.ndarray) -> float:
     """Weighted Jaccard similarity of two sorted multisets of hashes."""
     both = np.concatenate((a, b))
     if not len(both):
         return 0.0
-    # number equal values within each side, so that the k-th copy only meets the k-th copy
-    tagged = [mix(x + _U(1)) + (np.arange(len(x)) - np.searchsorted(x, x)).astype(np.uint64) for x in (a, b)]
-    common = len(np.intersect1d(*tagged, assume_unique=True))
+    common = len(np.intersect1d(_numbered(a), _numbered(b), assume_unique=True))
     return common / (len(both) - common)
 
 
@@ -183,8 +193,9 @@ def _between_classes(texts: DataFrame, alone: DataFrame, roots: DataFrame, simil
 
     A class sends its first and last member of a band. In a small group every
     pair is compared. A large group is compared with its centre, and those that
-    are not linked to it form the group of the next round; the last round
-    compares all pairs that are left."""
+    are not linked to it form the group of the next round. What is left after
+    two rounds has much text in common but no centre; there the rare shingles
+    tell which pairs can be similar enough."""
     members = (alone.join(roots, F.col("doc_id") == F.col("node"), "left")
                .select(F.coalesce("root", "doc_id").alias("root"), "doc_id", F.explode("bands").alias("band"))
                .groupBy("band", "root").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")))
@@ -192,23 +203,42 @@ def _between_classes(texts: DataFrame, alone: DataFrame, roots: DataFrame, simil
     members = saved(members.join(lone, "band").select(
         "band", "root", F.explode(F.array_distinct(F.array("low", "high"))).alias("doc_id")), "near_copies")
     links = texts.sparkSession.createDataFrame([], "a long, b long")
-    for last in (False, False, True):
+    for _ in range(2):
         sizes = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
         shared = saved(members.join(sizes, "band"), "near_copies")
         if shared.isEmpty():
             break
-        small = shared if last else shared.where(F.col("n") <= SMALL_GROUP)
+        small = shared.where(F.col("n") <= SMALL_GROUP)
         pairs = small.select("band", F.col("doc_id").alias("a"), F.col("root").alias("root_a")).join(
             small.select("band", F.col("doc_id").alias("b"), F.col("root").alias("root_b")), "band").where(
             "a < b and root_a <> root_b").select("a", "b")
-        spokes = _spokes(shared.where(F.lit(not last) & (F.col("n") > SMALL_GROUP))).select(
+        spokes = _spokes(shared.where(F.col("n") > SMALL_GROUP)).select(
             "band", "root", "doc_id", F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b"))
         found = saved(_verified(texts, pairs.union(spokes.select("a", "b")).distinct(), similarity), "near_copies")
         links = links.union(found.where("linked").select("a", "b"))
         members = saved(spokes.join(found.where("not linked"), ["a", "b"], "left_semi").select("doc_id", "band", "root"), "near_copies")
+    else:
+        pairs = _by_rare_shingles(texts, members.select("doc_id").distinct(), similarity)
+        links = links.union(_verified(texts, pairs, similarity).where("linked").select("a", "b"))
     return links
 
 
+def _by_rare_shingles(texts: DataFrame, ids: DataFrame, similarity: float) -> DataFrame:
+    """All pairs of the documents ``ids`` that can reach ``similarity``, as ``a`` and ``b``.
+
+    Two multisets of similarity s share one of the rarest n - ceil(s n) + 1
+    elements of each, so text that all have in common proposes nothing."""
+    bags_ = saved(among(texts, "doc_id", ids).join(ids, "doc_id", "left_semi").mapInArrow(
+        _elements, "doc_id long, element long"), "near_copies")
+    counts = bags_.groupBy("element").agg(F.count("*").alias("n"))
+    sorted_ = bags_.join(counts, "element").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("n", "element"))).alias("all"))
+    size = F.size("all")
+    rare = saved(sorted_.select("doc_id", F.inline(F.slice("all", F.lit(1), (size - F.ceil(size * similarity - 1e-9) + 1).cast("int"))))
+                 .where("n > 1").select("doc_id", "element"), "near_copies")
+    return rare.select("element", F.col("doc_id").alias("a")).join(
+        rare.select("element", F.col("doc_id").alias("b")), "element").where("a < b").select("a", "b").distinct()
+
+
 def _verified(texts: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:
     """``a``, ``b`` and whether their multisets overlap enough."""
     pairs = saved(pairs, "near_copies")

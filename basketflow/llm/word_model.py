@@ -18,6 +18,7 @@ import zlib
 from collections import Counter
 from collections.abc import Callable, Iterator
 from dataclasses import dataclass
+from functools import cached_property
 
 import numpy as np
 import pyarrow as pa
@@ -31,7 +32,7 @@ END, ENDINGS = 127, 128
 CLASSES = END + 1 + ENDINGS
 SIZE = 24
 #: So many frequent words are looked up in every task; the counts of all others are joined.
-HEAD = 200_000
+HEAD = 100_000
 _LOWER = bytes(range(65)) + bytes(range(97, 123)) + bytes(range(91, 256))
 
 
@@ -48,8 +49,8 @@ def _ending_class(word: Column) -> Column:
 
 
 def train_classes(classes: np.ndarray, epochs: int = 4, batch: int = 512, noise: int = 64, rate: float = 0.05,
-                  seed: int = 5) -> np.ndarray:
-    """Normalised log10 probabilities ``[two before, one before, class]`` learned from a class sequence.
+                  seed: int = 5) -> tuple[np.ndarray, ...]:
+    """Weights for ``normalised``, learned from a class sequence.
 
     ``classes`` joins texts, each closed by ``END``."""
     rng = np.random.default_rng(seed)
@@ -76,11 +77,11 @@ def train_classes(classes: np.ndarray, epochs: int = 4, batch: int = 512, noise:
                 step = step / len(at)
                 square += step ** 2
                 value -= rate * step / np.sqrt(square)
-    return normalised(near, far, out, bias)
+    return near, far, out, bias
 
 
 def normalised(near: np.ndarray, far: np.ndarray, out: np.ndarray, bias: np.ndarray) -> np.ndarray:
-    """Log10 probabilities of every class in every context of two classes."""
+    """Log10 probabilities ``[two before, one before, class]`` of every class in every context."""
     result = np.empty((CLASSES, CLASSES, CLASSES), np.float32)
     for k in range(CLASSES):
         scores = (near + far[k]) @ out.T + bias
@@ -99,13 +100,17 @@ def _contexts(classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
 @dataclass
 class WordModel:
     """``head``: number of each frequent word (None: the end), with its class and training count at that number;
-    ``class_size``: log10 of the training words, distinct words and one in each class; ``table`` as from ``train_classes``."""
+    ``class_size``: log10 of the training words, distinct words and one in each class; ``weights`` as from ``train_classes``."""
 
     head: dict[bytes | None, int]
     head_class: np.ndarray
     head_count: np.ndarray
     class_size: np.ndarray
-    table: np.ndarray
+    weights: tuple[np.ndarray, ...] = ()
+
+    @cached_property
+    def table(self) -> np.ndarray:
+        return normalised(*self.weights)
 
     def classes(self, texts: list[str | None]) -> tuple[np.ndarray, np.ndarray, list[list[bytes | None]]]:
         """Head number (-1: none) and class of every token, and the tokens of each text."""
@@ -149,22 +154,22 @@ def fit(docs: DataFrame, texts: int = 1500, longest: int = 20_000) -> tuple[Word
     from about ``texts`` of them, each of at most ``longest`` characters."""
     counts = saved(docs.select("text").mapInArrow(_counting, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")), "word_model")
     ends = docs.count()
-    head = counts.orderBy(F.desc("n"), "word").limit(HEAD).toPandas()
-    frequent = [bytes(w) for w in head["word"]]
+    head = counts.orderBy(F.desc("n"), "word").limit(HEAD).toArrow()
+    frequent = head["word"].to_pylist()
     numbers = {None: 0} | {w: i + 1 for i, w in enumerate(frequent)}
     head_class = np.array([END, *(i if i < END else ending_class(w) for i, w in enumerate(frequent))])
-    head_count = np.array([ends, *head["n"]], np.int64)
+    head_count = np.array([ends, *head["n"].to_pylist()], np.int64)
     totals = counts.agg(F.sum("n"), F.count("*")).first()
     class_size = np.ones(CLASSES)
     for row in counts.groupBy(_ending_class(F.col("word")).alias("class")).agg(F.sum("n").alias("n"), F.count("*").alias("v")).collect():
         class_size[row["class"]] += row["n"] + row["v"]
     single = frequent[:END]
-    for w, n in zip(single, head["n"], strict=False):
+    for w, n in zip(single, head["n"].to_pylist(), strict=False):
         class_size[ending_class(w)] -= n + 1
-    model = WordModel(numbers, head_class, head_count, np.log10(class_size), np.zeros((0, 0, 0), np.float32))
+    model = WordModel(numbers, head_class, head_count, np.log10(class_size))
     share = F.pmod(F.xxhash64("doc_id", F.lit("word model")), F.lit(1 << 24)) / float(1 << 24) < texts / max(1, ends)
     sample = docs.where(share & (F.length("text") <= longest)).orderBy("doc_id").select("text").toPandas()["text"].tolist()
-    model.table = train_classes(model.classes(sample)[1] if sample else np.array([END]))
+    model.weights = train_classes(model.classes(sample)[1] if sample else np.array([END]))
     return model, counts, int(totals[0] or 0) + ends, totals[1] + (ends > 0)
 
 
