@@ -85,7 +85,8 @@ class Weights:
     tag: float
 
     def of(self, inside: frozenset[str]) -> float:
-        return max(-2.0, min(1.0, self.bias + sum(self.word.get(f, 0.0) for f in inside)))
+        # little below zero, so that a long notice inside an article does not cut the article in two
+        return max(-0.05, min(1.0, self.bias + sum(self.word.get(f, 0.0) for f in inside)))
 
 
 def learn(pages: list[tuple[str, str, str]], rounds: int = 400) -> Weights:
@@ -108,7 +109,7 @@ def learn(pages: list[tuple[str, str, str]], rounds: int = 400) -> Weights:
             break
     # A tag costs its surplus outside the main text, shared out so that a one-word paragraph still pays.
     tags = np.array([t for _, _, t in rows], float)
-    cost = tags[y == 0].mean() / max(1e-9, tags[y == 0].mean() + tags[y == 1].mean()) / 4
+    cost = tags[y == 0].mean() / max(1e-9, tags[y == 0].mean() + tags[y == 1].mean()) / 16
     return Weights({f: float(w[i]) for f, i in place.items()}, float(w[-1]), -float(cost))
 
 

@@ -18,7 +18,8 @@ from basketflow.llm.saved import saved, table
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no language that the labelled documents teach, letterless ones included."""
     model = language.fit(docs)
-    return language.identify(docs, model, docs.columns).where("not rejected").select(docs.columns)
+    rows = docs.select("text", F.struct(*docs.columns).alias("row"))
+    return language.identify(rows, model, ["row"]).where("not rejected").select("row.*")
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
