@@ -16,8 +16,21 @@ INT_MIN, INT_MAX = -(2 ** 31), 2 ** 31 - 1
 
 
 def parse_payload(value: Column) -> Column:
-    """VARIANT of the payload text, or null when it is not valid JSON."""
-    return F.try_parse_json(value)
+    """VARIANT of the payload text, or null when it is not one JSON object and nothing else."""
+    return F.when(_is_whole(value), F.try_parse_json(value))
+
+
+def _is_whole(value: Column) -> Column:
+    """Whether no text follows the object that ``value`` begins with: the parser would ignore it.
+
+    An object whose first closing brace is the last character ends there. The
+    few others must also parse inside an array and inside an object, which
+    no text can close early at the same time."""
+    text = F.rtrim(value, F.lit(" \t\r\n"))
+    nested = F.try_parse_json(F.concat(F.lit("["), value, F.lit("]")))
+    single = nested.isNotNull() & F.try_variant_get(nested, "$[1]", "variant").isNull()
+    named = F.try_parse_json(F.concat(F.lit('{"v":'), value, F.lit("}"))).isNotNull()
+    return text.endswith("}") & ((F.locate("}", text) == F.length(text)) | (single & named))
 
 
 def _kind(variant: Column, field: str) -> Column:

@@ -30,7 +30,7 @@ def split_fields(line: Column) -> Column:
     return F.split(stripped, FIELD_SEPARATOR)
 
 
-_INT_PATTERN = r"^[+-]?[0-9]+$"
+_INT_PATTERN = r"^[+-]?[0-9]+\z"
 _DECIMAL_PATTERN = r"^[\x00-\x20]*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?[\x00-\x20]*$"
 
 
@@ -46,7 +46,7 @@ def strict_double(text: Column) -> Column:
     return F.when(text.rlike(_DECIMAL_PATTERN), F.regexp_replace(text, r"^[\x00-\x20]+|[\x00-\x20]+$", "").try_cast("double"))
 
 
-_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}$"
+_TIME_PATTERN = r"^[0-9]{4}-[0-9]{2}-[0-9]{2} [0-9]{2}:[0-9]{2}:[0-9]{2}\z"
 
 
 def strict_epoch_millis(text: Column) -> Column:

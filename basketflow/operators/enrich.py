@@ -56,12 +56,17 @@ def asof_users(orders: DataFrame, shoppers: DataFrame,
 
 
 def asof_items(orders: DataFrame, products: DataFrame,
-               bucket_seconds: int = DEFAULT_BUCKET_SECONDS, drop_order_copies: bool = False) -> DataFrame:
-    """Orders with the product version current at arrival; adds ``_item_found``."""
+               bucket_seconds: int = DEFAULT_BUCKET_SECONDS, drop_order_copies: bool = False,
+               times: DataFrame | None = None) -> DataFrame:
+    """Orders with the product version current at arrival; adds ``_item_found``.
+    ``times``, the orders before any join, spares the lookup from computing
+    ``orders`` twice."""
+    if times is not None:
+        times = times.select(F.col("item_name").alias("_k"), F.col("record_time").alias("_t"))
     return asof_lookup(orders, F.col("item_name"), _order_position(),
                        products, F.col("item_name"), _log_position("products"),
                        F.col("deleted"), ITEM_ATTRS, bucket_seconds, found_col="_item_found",
-                       drop_fact_copies=drop_order_copies)
+                       drop_fact_copies=drop_order_copies, fact_times=times)
 
 
 def enrich_asof(orders: DataFrame, shoppers: DataFrame, products: DataFrame,
@@ -74,7 +79,7 @@ def enrich_asof(orders: DataFrame, shoppers: DataFrame, products: DataFrame,
     o = orders.select("topic_partition", "record_offset", "record_time", "record_key",
                       "item_name", "transaction_ms", "quantity")
     with_users = asof_users(o, shoppers, bucket_seconds, drop_order_copies, order_log)
-    with_items = asof_items(with_users, products, bucket_seconds)
+    with_items = asof_items(with_users, products, bucket_seconds, times=o)
     return with_items.withColumn("amount", F.col("price") * F.col("quantity"))
 
 

@@ -31,24 +31,22 @@ def rank_items(totals: DataFrame, limit: int | None = TOP_N, by: list[str] | Non
     return ranked.select(*by, *RANKED_COLUMNS)
 
 
-def rank_all_items(totals: DataFrame, partitions: int | None = None) -> DataFrame:
+def rank_all_items(totals: DataFrame, steps: int = 16) -> DataFrame:
     """Rank every item within its category, with no limit, without putting a
     whole category in one task.
 
-    The totals are range-partitioned on (category, amount desc, item_name),
-    which splits a large category across tasks by sampled boundaries. Each
-    (task, category) slice is numbered locally; the slice sizes, a table of
-    at most tasks x categories rows, give each slice its starting rank by a
-    prefix sum. Rank = slice start + local number.
+    A category is cut into slices by amount, ``steps`` for every doubling. An
+    item's slice follows from its own amount, so however often Spark computes
+    the totals, the slices agree. Each slice is numbered locally, and the slice
+    sizes, a small table, give every slice its starting rank by a prefix sum.
     """
-    n = partitions or int(totals.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     order = [F.col("amount").desc(), F.col("item_name").asc()]
-    tagged = (totals.repartitionByRange(n, F.col("category"), *order)
-              .withColumn("_slice", F.spark_partition_id()))
-    local = tagged.withColumn(
-        "_n", F.row_number().over(Window.partitionBy("_slice", "category").orderBy(*order)))
+    amount = F.coalesce("amount", F.lit(float("-inf")))
+    place = F.floor(F.log2(F.least(F.abs(amount), F.lit(1e300)) + 1) * steps)
+    tagged = totals.withColumn("_slice", F.when(amount < 0, -place - 1).otherwise(place))
+    local = tagged.withColumn("_n", F.row_number().over(Window.partitionBy("_slice", "category").orderBy(*order)))
     sizes = tagged.groupBy("_slice", "category").agg(F.count(F.lit(1)).alias("_size"))
-    before = Window.partitionBy("category").orderBy("_slice").rowsBetween(Window.unboundedPreceding, -1)
+    before = Window.partitionBy("category").orderBy(F.col("_slice").desc()).rowsBetween(Window.unboundedPreceding, -1)
     starts = sizes.select("_slice", "category", F.coalesce(F.sum("_size").over(before), F.lit(0)).alias("_start"))
     ranked = local.join(starts, ["_slice", "category"])
     return ranked.select(*[c if c != "rank" else (F.col("_start") + F.col("_n")).cast("int").alias("rank")

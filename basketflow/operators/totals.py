@@ -132,6 +132,15 @@ def apply_adjustments(totals: DataFrame, corrections: DataFrame) -> tuple[DataFr
     return _finish(adjusted), rejected
 
 
+def _join_pairs(left: DataFrame, right: DataFrame, how: str) -> DataFrame:
+    """Join on the pair of category and item, a null category matching a null one."""
+    renamed = right.withColumnsRenamed({k: f"_right_{k}" for k in KEY})
+    same = F.lit(True)
+    for k in KEY:
+        same = same & F.col(k).eqNullSafe(F.col(f"_right_{k}"))
+    return left.join(renamed, same, how).drop(*(f"_right_{k}" for k in KEY))
+
+
 def apply_corrections(totals: DataFrame, corrections: DataFrame) -> tuple[DataFrame, DataFrame]:
     """Apply ``put`` and ``add`` corrections in the order they were entered
     (applied_at, then correction_id).
@@ -150,7 +159,7 @@ def apply_corrections(totals: DataFrame, corrections: DataFrame) -> tuple[DataFr
     allc = puts.unionByName(adds).withColumn("_ord", ordered)
     last_put = (allc.where(F.col("action") == "put").groupBy(*KEY)
                 .agg(F.max_by(F.struct("price", "quantity", "_ord"), "_ord").alias("_lp")))
-    tagged = allc.join(last_put, KEY, "left")
+    tagged = _join_pairs(allc, last_put, "left")
     after_put = F.col("_lp").isNotNull() & (F.col("_ord") > F.col("_lp._ord"))
     # Adds after the last put, or all adds when the pair saw no put.
     adds_counting = (F.col("action") == "add") & (F.col("_lp").isNull() | after_put)
@@ -159,7 +168,9 @@ def apply_corrections(totals: DataFrame, corrections: DataFrame) -> tuple[DataFr
         F.sum(F.when(adds_counting, F.col("quantity")).otherwise(0)).alias("_delta"))
 
     base = totals.select(*KEY, "price", "quantity", "transaction_ms").withColumn("_has", F.lit(True))
-    merged = base.join(per_pair, KEY, "full")
+    # grouping, unlike a plain join, also brings null categories together
+    merged = base.unionByName(per_pair, allowMissingColumns=True).groupBy(*KEY).agg(
+        *[F.first(c, ignorenulls=True).alias(c) for c in ("price", "quantity", "transaction_ms", "_has", "_lp", "_delta")])
     has_put = F.col("_lp").isNotNull()
     out = merged.where(has_put | F.col("_has").isNotNull()).select(
         *KEY,
@@ -172,7 +183,7 @@ def apply_corrections(totals: DataFrame, corrections: DataFrame) -> tuple[DataFr
     first_put = (allc.where(F.col("action") == "put").groupBy(*KEY).agg(F.min("_ord").alias("_fp")))
     rejected = (allc.where(F.col("action") == "add")
                 .join(totals.select(*KEY), KEY, "left_anti")
-                .join(first_put, KEY, "left")
+                .transform(lambda adds: _join_pairs(adds, first_put, "left"))
                 .where(F.col("_fp").isNull() | (F.col("_ord") < F.col("_fp")))
                 .select("correction_id", "applied_at", *KEY, "action", "quantity"))
     return _finish(out), rejected

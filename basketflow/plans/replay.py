@@ -259,6 +259,12 @@ def corrected_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     return R.rank_items(corrected, limit=R.TOP_N)
 
 
+def rejected_corrections(spark: SparkSession, root: str) -> DataFrame:
+    """``add`` corrections that :func:`corrected_leaderboard` leaves out: their pair had no totals when they were entered."""
+    _corrected, rejected = T.apply_corrections(totals(spark, root), read_corrections(spark, root))
+    return rejected
+
+
 # --- console lines and partitioning ------------------------------------------
 
 def item_change_lines(spark: SparkSession, root: str) -> DataFrame:

@@ -23,61 +23,38 @@ from basketflow.sources import records
 
 Job = Callable[[SparkSession, str], DataFrame]
 
-#: Jobs that decode record logs write the corrupt records they leave out.
-_RECORD_JOBS = {
-    "decode_order_records": records.decode_order_records,
-    "decode_shopper_records": records.decode_shopper_records,
-    "decode_product_records": records.decode_product_records,
-    "enriched_orders": replay.enriched_orders,
-    "shoppers_latest": replay.shoppers_latest,
-    "products_latest": replay.products_latest,
-    "item_totals": replay.item_totals,
-    "category_top_items": replay.category_top_items,
-    "category_leaderboard_records": replay.category_leaderboard_records,
-}
-#: Jobs that parse export lines write the lines they drop or reject.
-_LINE_JOBS = {
-    "parse_order_lines": files.parse_order_lines,
-    "parse_shopper_lines": files.parse_shopper_lines,
-    "parse_product_lines": files.parse_product_lines,
-    "file_top_items": files.file_top_items,
-    "shoppers_from_files": files.shoppers_from_files,
-    "products_from_files": files.products_from_files,
-}
-_LOG_JOBS = {
-    "publish_order_file": files.publish_order_file,
-    "publish_shopper_file": files.publish_shopper_file,
-    "publish_product_file": files.publish_product_file,
-}
-_CORRECTION_JOBS = {
-    "apply_total_adjustments": replay.apply_total_adjustments,
-    "corrected_leaderboard": replay.corrected_leaderboard,
-}
-_OTHER_JOBS = {
-    "apply_total_overrides": replay.apply_total_overrides,
-    "hopping_item_totals": replay.hopping_item_totals,
-    "hopping_top_items": replay.hopping_top_items,
-    "hopping_state_records": replay.hopping_state_records,
-    "category_top_items_stream": streams.category_top_items_stream,
-    "live_enrichment_stream": streams.live_enrichment_stream,
+#: Functions whose job has another name.
+_NAMES = {"record_event_times": records.record_event_times_job}
+#: What a job leaves out, where that is not the corrupt records or rejected lines of its input.
+_QUARANTINES: dict[str, Job | None] = {
+    "corrupt_records": None,
+    "rejected_lines": None,
+    "rejected_adjustments": None,
+    "apply_total_adjustments": replay.rejected_adjustments,
+    "corrected_leaderboard": replay.rejected_corrections,
 }
 
 
+def find(job: str) -> tuple[Job, Job | None]:
+    """The function of a job and that of its quarantine, if it has one."""
+    for module, quarantine in ((records, records.corrupt_records), (replay, records.corrupt_records),
+                               (files, files.rejected_lines), (streams, None)):
+        function = _NAMES.get(job) or getattr(module, job, None)
+        if not job.startswith("_") and getattr(function, "__module__", None) == module.__name__:
+            return function, _QUARANTINES.get(job, quarantine)
+    raise ValueError(f"no job is named {job}")
+
+
 def run(spark: SparkSession, job: str, root: str, out: str) -> None:
     """Run ``job`` over ``root`` and write its output (and quarantine) under ``out``."""
     out = out.rstrip("/")
-    if job in _LOG_JOBS:
-        write_log(_LOG_JOBS[job](spark, root), out, mode="errorifexists")
-        files.rejected_lines(spark, root).write.parquet(f"{out}/_quarantine")
-        return
-    table = {**_RECORD_JOBS, **_LINE_JOBS, **_CORRECTION_JOBS, **_OTHER_JOBS}[job]
-    table(spark, root).write.parquet(out)
-    if job in _RECORD_JOBS:
-        records.corrupt_records(spark, root).write.parquet(f"{out}/_quarantine")
-    elif job in _LINE_JOBS:
-        files.rejected_lines(spark, root).write.parquet(f"{out}/_quarantine")
-    elif job in _CORRECTION_JOBS:
-        replay.rejected_adjustments(spark, root).write.parquet(f"{out}/_quarantine")
+    function, quarantine = find(job)
+    if job.startswith("publish_"):
+        write_log(function(spark, root), out, mode="errorifexists")
+    else:
+        function(spark, root).write.parquet(out)
+    if quarantine:
+        quarantine(spark, root).write.parquet(f"{out}/_quarantine")
 
 
 def main(argv: list[str] | None = None) -> None:

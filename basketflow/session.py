@@ -6,6 +6,8 @@ fixed event times of record kinds are all defined in UTC.
 
 from __future__ import annotations
 
+import re
+import tempfile
 import uuid
 
 from pyspark.sql import SparkSession
@@ -42,14 +44,18 @@ def checkpoint_root(spark: SparkSession) -> str:
 
     Read from ``spark.checkpoint.dir`` (or the context's checkpoint folder,
     or ``spark.sql.streaming.checkpointLocation``).
-    Jobs never fall back to a machine-local folder: on a cluster, state must
-    live where every executor and a restarted driver can reach it.
+    On a cluster jobs never fall back to a machine-local folder: state must
+    live where every executor and a restarted driver can reach it. A session
+    that runs on one machine alone gets a temporary folder.
     """
     root = spark.conf.get("spark.checkpoint.dir", None)
     if not root:
         root = spark.sparkContext.getCheckpointDir()
     if not root:
         root = spark.conf.get("spark.sql.streaming.checkpointLocation", None)
+    if not root and re.fullmatch(r"local(\[[^\]]*\])?", spark.sparkContext.master):
+        root = tempfile.mkdtemp(prefix="run-")
+        spark.conf.set("spark.checkpoint.dir", root)
     if not root:
         raise RuntimeError(
             "spark.checkpoint.dir is not set; point it at a shared folder "

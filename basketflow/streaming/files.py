@@ -1,8 +1,8 @@
 """Structured Streaming ingest of order export files.
 
 Export lines arrive as files in a folder. Each micro-batch takes the lines
-of files it has not seen before (a file is published whole and only once,
-even across restarts), parses and validates them, quarantines rejected lines
+it has not seen before (each line of a file is published only once, even
+across restarts and when a file arrives in parts), parses and validates them, quarantines rejected lines
 and appends the orders to the record log, numbering each partition's offsets
 after the ones already published.
 """
@@ -15,11 +15,13 @@ from pyspark.sql.types import IntegerType, LongType, StringType, StructField, St
 
 from basketflow.operators import publish as PUB
 from basketflow.sources import lines as L
+from basketflow.streaming.ranges import extended, unseen
 from basketflow.streaming.store import VersionStore
 
 LINE_SCHEMA = StructType([StructField("line_id", LongType()), StructField("file_name", StringType()),
                           StructField("line_no", IntegerType()), StructField("line", StringType())])
-SEEN_SCHEMA = StructType([StructField("file_name", StringType())])
+SEEN_SCHEMA = StructType([StructField("file_name", StringType()), StructField("low", LongType()),
+                          StructField("high", LongType())])
 NEXT_SCHEMA = StructType([StructField("topic_partition", IntegerType()), StructField("next_offset", LongType())])
 RECORD_SCHEMA = StructType([StructField("line_id", LongType()), StructField("topic_partition", IntegerType()),
                             StructField("record_offset", LongType()), StructField("record_key", StringType()),
@@ -55,8 +57,8 @@ class OrderFileIngestJob:
         st = self.store
         st.begin(batch_id)
         prev = st.last_committed(before=batch_id)
-        seen = st.read_version("seen_files", prev, SEEN_SCHEMA)
-        new_lines = batch.join(seen, "file_name", "left_anti")
+        seen = st.read_version("seen_lines", prev, SEEN_SCHEMA)
+        new_lines = st.write_version("lines", unseen(batch.dropDuplicates(["file_name", "line_no"]), seen, ["file_name"], "line_no"))
         checked = L.checked_orders(new_lines)
         st.write_version("rejected", L.rejected(checked, "orders"))
         rows = L.valid(checked, L.ORDER_LINE_COLUMNS + ["file_name", "line_no"])
@@ -67,8 +69,7 @@ class OrderFileIngestJob:
                                        .agg((F.max("record_offset") + 1).alias("next_offset")))
                      .groupBy("topic_partition").agg(F.max("next_offset").alias("next_offset")))
         st.write_version("next_offsets", new_nexts)
-        st.write_version("seen_files",
-                         seen.unionByName(new_lines.select("file_name")).distinct())
+        st.write_version("seen_lines", extended(seen, new_lines, ["file_name"], "line_no"))
         st.commit()
 
     def records(self) -> DataFrame:
