@@ -26,7 +26,7 @@ SIZE = 16
 _LETTER = np.full(256, 32, np.uint8)
 _LETTER[[*range(97, 123), *range(128, 256)]] = [*range(97, 123), *range(128, 256)]
 #: A very long text is scored in pieces of so many characters, whose sums add up.
-_PIECE = 1 << 20
+_PIECE = 1 << 18
 
 
 def _grams(texts: list[str]) -> Iterator[tuple[np.ndarray, np.ndarray]]:
@@ -141,14 +141,14 @@ def train(texts: list[str], languages: list[str], epochs: int = 4, rate: float =
 def _features(texts: list[str]) -> list[tuple[np.ndarray, np.ndarray]]:
     """Distinct buckets of each text with their share of its grams."""
     out = []
-    for a, b in groups(texts):
+    for a, b in groups(texts, _PIECE):
         found = list(_grams(texts[a:b]))
         keys = np.concatenate([o.astype(np.int64) * BUCKETS + k for k, o in found])
         keys, counts = np.unique(keys, return_counts=True)
         cuts = np.searchsorted(keys, np.arange(b - a + 1) * BUCKETS)
         for i in range(b - a):
             n = counts[cuts[i]:cuts[i + 1]]
-            out.append((keys[cuts[i]:cuts[i + 1]] % BUCKETS, n / max(1, n.sum())))
+            out.append(((keys[cuts[i]:cuts[i + 1]] % BUCKETS).astype(np.uint16), (n / max(1, n.sum())).astype(np.float32)))
     return out
 
 
@@ -164,7 +164,7 @@ def _calibrate(model: LanguageModel, texts: list[str], truth: np.ndarray, rng: n
     model.reject_below = float(min(0.4, np.quantile(right, 0.0001))) if len(right) else 0.0
 
 
-def fit(docs: DataFrame, per_language: int = 1500, longest: int = 20_000) -> LanguageModel:
+def fit(docs: DataFrame, per_language: int = 1000, longest: int = 20_000) -> LanguageModel:
     """Train on a sample of labelled rows (``text``, ``lang``, ``doc_id``): about
     ``per_language`` texts of each language, each of at most ``longest`` characters.
     Rows without text or language teach nothing."""

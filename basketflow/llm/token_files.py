@@ -47,14 +47,16 @@ class Encoder:
     A text is cut at single spaces between other characters, where the byte-level
     tokenizer's own pattern always cuts too, so the pieces' ids joined are the text's."""
 
-    MOST = 400_000
+    MOST = 250_000
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.words: dict[str, bytes] = {}
 
     def _raw(self, texts: list[str]) -> list[bytes]:
-        return [np.array(e.ids, "<u4").tobytes() for e in self.tokenizer.encode_batch(texts, add_special_tokens=False)]
+        # in small batches, as the tokenizer's results are far larger than the ids
+        return [np.array(e.ids, "<u4").tobytes() for k in range(0, len(texts), 2000)
+                for e in self.tokenizer.encode_batch(texts[k:k + 2000], add_special_tokens=False)]
 
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian uint32."""
@@ -194,8 +196,8 @@ def _packing(definition: str) -> Callable:
         encoder, doc_ids, ids, size = _encoder(definition), [], [], 0
         for batch in batches:
             texts, names = batch.column("text"), batch.column("doc_id").to_pylist()
-            for k in range(0, len(names), 200):
-                for name, found in zip(names[k:k + 200], encoder.encode([t or "" for t in texts[k:k + 200].to_pylist()]), strict=True):
+            for k in range(0, len(names), 50):
+                for name, found in zip(names[k:k + 50], encoder.encode([t or "" for t in texts[k:k + 50].to_pylist()]), strict=True):
                     if size and size + len(found) // 4 > BLOCK_IDS:
                         yield pa.RecordBatch.from_pydict({"content": [pack(doc_ids, ids)]})
                         doc_ids, ids, size = [], [], 0
