@@ -1,7 +1,7 @@
 """Token ids in binary files, compressed by a grammar and readable at random.
 
 Documents are encoded in ascending ``doc_id`` order and packed into blocks of
-about a million ids. Within a block the most frequent pairs of neighbouring
+about 260,000 ids. Within a block the most frequent pairs of neighbouring
 ids are replaced by new symbols, again and again (Re-Pair). A block stores its
 rules with the length each expands to, so a stretch of a document is decoded
 without the rest.
@@ -21,20 +21,22 @@ import os
 import re
 import struct
 import zlib
+from array import array
 from collections.abc import Callable, Iterator
 from functools import lru_cache
+from itertools import pairwise
 
 import numpy as np
 import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, Window, functions as F
 from tokenizers import Tokenizer
 
-from basketflow.llm.saved import read_binary, table, write_binary
+from basketflow.llm.saved import read_binary, saved, table, write_binary
 from basketflow.session import fresh_state_dir
 
 FIRST_RULE = 1 << 20
 END = 2
-BLOCK_IDS = 1 << 20
+BLOCK_IDS = 1 << 18
 _NULL = -(1 << 63)
 _HEAD = struct.Struct("<4sIIII")
 #: A space between two characters that are not white space always starts a token.
@@ -47,35 +49,51 @@ class Encoder:
     A text is cut at single spaces between other characters, where the byte-level
     tokenizer's own pattern always cuts too, so the pieces' ids joined are the text's."""
 
-    MOST = 250_000
+    MOST = 500_000
 
     def __init__(self, definition: str):
         self.tokenizer = Tokenizer.from_str(definition)
         self.words: dict[str, bytes] = {}
+        known = self.tokenizer.get_vocab()
+        #: whether a token starts with a space
+        self.opens = np.zeros(max(known.values(), default=0) + 1, bool)
+        self.opens[[i for token, i in known.items() if token.startswith("\u0120")]] = True
 
     def _raw(self, texts: list[str]) -> list[bytes]:
         # in small batches, as the tokenizer's results are far larger than the ids
-        return [np.array(e.ids, "<u4").tobytes() for k in range(0, len(texts), 2000)
+        return [array("I", e.ids).tobytes() for k in range(0, len(texts), 2000)
                 for e in self.tokenizer.encode_batch(texts[k:k + 2000], add_special_tokens=False)]
 
+    def _learn(self, words: list[str]) -> None:
+        for k in range(0, len(words), 5000):
+            some = words[k:k + 5000]
+            ids = np.array(self.tokenizer.encode(" " + " ".join(some), add_special_tokens=False).ids, "<u4")
+            starts = np.flatnonzero(self.opens[ids])
+            if len(starts) == len(some):  # or a word holds one of the tokenizer's special tokens
+                data, cuts = ids.tobytes(), [*(starts * 4).tolist(), ids.nbytes]
+                found = [data[a:b] for a, b in pairwise(cuts)]
+            else:
+                found = self._raw([" " + w for w in some])
+            self.words.update(zip(some, found, strict=True))
+
     def encode(self, texts: list[str]) -> list[bytes]:
         """The ids of each text as little-endian uint32."""
         if len(self.words) > self.MOST:
             self.words.clear()
         cut = [text.split(" ") for text in texts]
-        new = {w for pieces in cut for w in pieces[1:] if w not in self.words}
+        firsts = [pieces.pop(0) for pieces in cut]
         # A piece that is empty or has white space at an edge is not a cut of the tokenizer's: never remembered.
-        new = [w for w in new if w and not w[0].isspace() and not w[-1].isspace()]
-        self.words.update(zip(new, self._raw([" " + w for w in new]), strict=True))
-        firsts = self._raw([pieces[0] for pieces in cut])
+        self._learn([w for w in set().union(*cut).difference(self.words) if w and not w[0].isspace() and not w[-1].isspace()])
         out = []
-        for text, pieces, first in zip(texts, cut, firsts, strict=True):
-            ids = [self.words.get(w) for w in pieces[1:]]
-            if None in ids or ids and (not pieces[0] or pieces[0][-1].isspace()):
-                head, *rest = _CUT.split(text)
-                out.append(b"".join(self._raw([head, *(" " + w for w in rest)])))
-            else:
-                out.append(first + b"".join(ids))
+        for text, first, ids, pieces in zip(texts, firsts, self._raw(firsts), cut, strict=True):
+            if not pieces or first and not first[-1].isspace() and self.words.keys() >= set(pieces):
+                out.append(ids + b"".join(map(self.words.__getitem__, pieces)))
+                continue
+            first, *pieces = _CUT.split(text)
+            last = [" " + pieces.pop()] if pieces else []
+            self._learn(list(set(pieces).difference(self.words)))
+            ids, *end = self._raw([first, *last])
+            out.append(b"".join([ids, *map(self.words.__getitem__, pieces), *end]))
         return out
 
 
@@ -84,31 +102,49 @@ def _encoder(definition: str) -> Encoder:
     return Encoder(definition)
 
 
+def _frequent(pairs: np.ndarray, inside: np.ndarray, least: int) -> tuple[np.ndarray, np.ndarray]:
+    """The most frequent pairs, sorted, and the places that may hold one.
+
+    Pairs are counted by a hash first, so that only those in full buckets are sorted."""
+    bucket = (pairs * np.uint64(0x9E3779B97F4A7C15) >> np.uint64(46)).astype(np.int64)
+    rough = np.bincount(bucket)[bucket]
+    rough[~inside] = 0
+    limit = rough.max(initial=0)
+    while limit >= least:
+        limit = max(least, limit // 4)
+        places = np.flatnonzero(rough >= limit)
+        found, counts = np.unique(pairs[places], return_counts=True)
+        if (counts >= limit).any():
+            return found[counts >= limit], places
+        if limit == least:
+            break
+    return pairs[:0], np.zeros(0, np.int64)
+
+
 def compress(ids: np.ndarray, ends: np.ndarray, least: int = 8) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Symbols, each document's end in them, and the rules (left, right).
 
-    Each round replaces all pairs at least half as frequent as the top one, and
-    ends when no pair occurs ``least`` times. Pairs do not cross documents."""
+    Each round replaces all pairs at least about a quarter as frequent as the top one,
+    and ends when no pair occurs ``least`` times. Pairs do not cross documents."""
     symbols = ids.astype(np.uint64)
-    owner = np.repeat(np.arange(len(ends)), np.diff(ends, prepend=0))
+    owner = np.repeat(np.arange(len(ends), dtype=np.int32), np.diff(ends, prepend=0))
     rules: list[np.ndarray] = []
     n_rules = 0
     while len(symbols) > 1:
         pairs = symbols[:-1] << np.uint64(32) | symbols[1:]
-        inside = owner[:-1] == owner[1:]
-        found, counts = np.unique(pairs[inside], return_counts=True)
-        top = counts.max(initial=0)
-        if top < least:
+        chosen, places = _frequent(pairs, owner[:-1] == owner[1:], least)
+        if not len(chosen):
             break
-        chosen = found[counts >= max(least, top // 2)]
-        at = np.minimum(np.searchsorted(chosen, pairs), len(chosen) - 1)
-        hit = (chosen[at] == pairs) & inside
+        rule = np.minimum(np.searchsorted(chosen, pairs[places]), len(chosen) - 1)
+        hit = chosen[rule] == pairs[places]
+        rule, places = rule[hit], places[hit]
         # of overlapping pairs every second one is taken, from the left
-        start = hit & ~np.concatenate(([False], hit[:-1]))
-        place = np.arange(len(hit))
-        hit &= (place - np.maximum.accumulate(np.where(start, place, 0))) % 2 == 0
-        symbols[:-1][hit] = (at[hit] + FIRST_RULE + n_rules).astype(np.uint64)
-        keep = ~np.concatenate(([False], hit))
+        order = np.arange(len(places))
+        starts = np.diff(places, prepend=-2) != 1
+        taken = (order - np.maximum.accumulate(np.where(starts, order, 0))) % 2 == 0
+        symbols[places[taken]] = (rule[taken] + FIRST_RULE + n_rules).astype(np.uint64)
+        keep = np.ones(len(symbols), bool)
+        keep[places[taken] + 1] = False
         symbols, owner = symbols[keep], owner[keep]
         rules.append(chosen)
         n_rules += len(chosen)
@@ -169,13 +205,21 @@ class Block:
             symbols = out
         return symbols
 
+    def _sizes(self, symbols: np.ndarray) -> np.ndarray:
+        known = np.append(self.lengths, 1).astype(np.int64)
+        return known[np.where(symbols >= FIRST_RULE, symbols.astype(np.int64) - FIRST_RULE, len(self.lengths))]
+
+    def documents(self) -> list[np.ndarray]:
+        """The ids of every document."""
+        ends = np.concatenate(([0], np.cumsum(self._sizes(self.symbols))))[self.ends]
+        return np.split(self._expand(self.symbols), ends[:-1])
+
     def ids(self, doc: int, start: int = 0, stop: int | None = None) -> np.ndarray:
         """Ids ``start`` to ``stop`` of the block's document number ``doc``."""
         symbols = self.symbols[self.ends[doc - 1] if doc else 0:self.ends[doc]]
         if start == 0 and stop is None:
             return self._expand(symbols)
-        known = np.append(self.lengths, 1).astype(np.int64)
-        ends = np.cumsum(known[np.where(symbols >= FIRST_RULE, symbols.astype(np.int64) - FIRST_RULE, len(self.lengths))])
+        ends = np.cumsum(self._sizes(symbols))
         stop = int(ends[-1]) if stop is None else stop
         a, b = np.searchsorted(ends, start, "right"), np.searchsorted(ends, stop, "left") + 1
         before = int(ends[a - 1]) if a else 0
@@ -213,14 +257,14 @@ def write_tokens(docs: DataFrame, path: str, tokenizer_file: str) -> None:
     """Encode ``docs`` (``doc_id``, ``text``) into files under ``path``, in ascending ``doc_id`` order.
 
     A null text is an empty one. Every document ends with the id ``END``. Null
-    ids come first and repeated ids stand together. A file holds up to 16 blocks."""
+    ids come first and repeated ids stand together. A file holds up to 64 blocks."""
     with open(tokenizer_file, encoding="utf-8") as file:
         definition = file.read()
     packed = (docs.select("doc_id", "text").repartitionByRange("doc_id").sortWithinPartitions("doc_id")
               .mapInArrow(_packing(definition), "content binary"))
     spark = docs.sparkSession
     before = spark.conf.get("spark.sql.files.maxRecordsPerFile")
-    spark.conf.set("spark.sql.files.maxRecordsPerFile", 16)
+    spark.conf.set("spark.sql.files.maxRecordsPerFile", 64)
     try:
         write_binary(packed, path, "\n")
     finally:
@@ -232,7 +276,7 @@ def _listing(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for path, content in zip(batch.column("path").to_pylist(), batch.column("content"), strict=True):
             start = 0
             for block in blocks(content.as_buffer()):
-                found = [block.ids(i) for i in range(len(block.ends))]
+                found = block.documents()
                 sizes = np.array([len(x) for x in found], np.int64)
                 starts = start + np.cumsum(sizes) - sizes
                 start += int(sizes.sum())
@@ -249,7 +293,7 @@ def read_tokens(spark: SparkSession, path: str) -> DataFrame:
         if "PATH_NOT_FOUND" in str(error):
             raise FileNotFoundError(path) from error
         raise
-    found = files.mapInArrow(_listing, "path string, doc_id long, start long, n_tokens long, ids_crc32 long")
+    found = saved(files.mapInArrow(_listing, "path string, doc_id long, start long, n_tokens long, ids_crc32 long"), "token_files")
     # one row a file
     sizes = found.groupBy("path").agg(F.sum("n_tokens").alias("size"), F.min("doc_id").alias("least"), F.max("doc_id").alias("most"))
     order = Window.orderBy(F.asc_nulls_first("least"), F.asc_nulls_first("most"), "path").rowsBetween(Window.unboundedPreceding, -1)
