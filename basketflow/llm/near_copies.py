@@ -160,7 +160,7 @@ def near_copies(docs: DataFrame, similarity: float = 0.8) -> DataFrame:
     alone = saved(signed.join(firsts.withColumnRenamed("first", "doc_id"), ["doc_id", "digest"], "left_semi")
                   .dropDuplicates(["doc_id"]).select("doc_id", "bands"), "near_copies")
     near = _near_centres(texts, alone, similarity)
-    links = near.union(_between_classes(texts, alone, components(near), similarity))
+    links = near.union(_between_classes(texts, alone, near, similarity))
     roots = components(links)
     classes = firsts.join(roots, F.col("first") == F.col("node"), "left").select(
         "digest", F.coalesce("root", "first").alias("class_id"))
@@ -188,16 +188,15 @@ def _near_centres(texts: DataFrame, alone: DataFrame, similarity: float) -> Data
     return saved(_verified(texts, pairs, similarity).where("linked").select("a", "b"), "near_copies")
 
 
-def _between_classes(texts: DataFrame, alone: DataFrame, roots: DataFrame, similarity: float) -> DataFrame:
-    """Links between documents of different classes that share any band.
+def _between_classes(texts: DataFrame, alone: DataFrame, near: DataFrame, similarity: float) -> DataFrame:
+    """Links between documents that share any band and are not in one class by the links ``near``.
 
     A class sends its first and last member of a band. In a small group every
     pair is compared. A large group is compared with its centre, and those that
     are not linked to it form the group of the next round. What is left after
     two rounds has much text in common but no centre; there the rare shingles
     tell which pairs can be similar enough."""
-    members = (alone.join(roots, F.col("doc_id") == F.col("node"), "left")
-               .select(F.coalesce("root", "doc_id").alias("root"), "doc_id", F.explode("bands").alias("band"))
+    members = (_with_root(alone, near).select("root", "doc_id", F.explode("bands").alias("band"))
                .groupBy("band", "root").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")))
     lone = members.groupBy("band").agg(F.count("*").alias("classes")).where("classes > 1").select("band")
     members = saved(members.join(lone, "band").select(
@@ -218,25 +217,39 @@ def _between_classes(texts: DataFrame, alone: DataFrame, roots: DataFrame, simil
         links = links.union(found.where("linked").select("a", "b"))
         members = saved(spokes.join(found.where("not linked"), ["a", "b"], "left_semi").select("doc_id", "band", "root"), "near_copies")
     else:
-        pairs = _by_rare_shingles(texts, members.select("doc_id").distinct(), similarity)
+        left = saved(_with_root(members.select("doc_id").distinct(), near.union(links)), "near_copies")
+        pairs = _by_rare_shingles(texts, left, similarity)
         links = links.union(_verified(texts, pairs, similarity).where("linked").select("a", "b"))
     return links
 
 
-def _by_rare_shingles(texts: DataFrame, ids: DataFrame, similarity: float) -> DataFrame:
-    """All pairs of the documents ``ids`` that can reach ``similarity``, as ``a`` and ``b``.
+def _with_root(docs: DataFrame, links: DataFrame) -> DataFrame:
+    """``docs`` with the ``root`` of each one's class by ``links``."""
+    roots = components(links)
+    return docs.join(roots, F.col("doc_id") == F.col("node"), "left").select(*docs.columns, F.coalesce("root", "doc_id").alias("root"))
+
+
+def _by_rare_shingles(texts: DataFrame, left: DataFrame, similarity: float) -> DataFrame:
+    """All pairs of documents in ``left`` (``doc_id``, ``root``) of different roots that can reach ``similarity``, as ``a`` and ``b``.
 
     Two multisets of similarity s share one of the rarest n - ceil(s n) + 1
-    elements of each, so text that all have in common proposes nothing."""
-    bags_ = saved(among(texts, "doc_id", ids).join(ids, "doc_id", "left_semi").mapInArrow(
+    elements of each, so text that all have in common proposes nothing. Behind the
+    first element they share, both must have enough left to reach it."""
+    bags_ = saved(among(texts, "doc_id", left.select("doc_id")).join(left, "doc_id", "left_semi").mapInArrow(
         _elements, "doc_id long, element long"), "near_copies")
     counts = bags_.groupBy("element").agg(F.count("*").alias("n"))
     sorted_ = bags_.join(counts, "element").groupBy("doc_id").agg(F.sort_array(F.collect_list(F.struct("n", "element"))).alias("all"))
     size = F.size("all")
-    rare = saved(sorted_.select("doc_id", F.inline(F.slice("all", F.lit(1), (size - F.ceil(size * similarity - 1e-9) + 1).cast("int"))))
-                 .where("n > 1").select("doc_id", "element"), "near_copies")
-    return rare.select("element", F.col("doc_id").alias("a")).join(
-        rare.select("element", F.col("doc_id").alias("b")), "element").where("a < b").select("a", "b").distinct()
+    first = F.slice("all", F.lit(1), (size - F.ceil(size * similarity - 1e-9) + 1).cast("int"))
+    rare = saved(sorted_.select("doc_id", size.alias("size"), F.posexplode(first).alias("at", "found")).where("found.n > 1")
+                 .join(left, "doc_id").select("doc_id", "root", "found.element", "size", (F.col("size") - F.col("at")).alias("rest")), "near_copies")
+    # what only one class holds proposes nothing
+    mixed = rare.groupBy("element").agg(F.min("root").alias("low"), F.max("root").alias("high")).where("low < high").select("element")
+    rare = saved(rare.join(mixed, "element"), "near_copies")
+    one, other = (rare.select("element", *(F.col(c).alias(f"{c}_{side}") for c in ("doc_id", "root", "size", "rest"))) for side in "ab")
+    enough = F.least("rest_a", "rest_b") * (1 + similarity) >= (F.col("size_a") + F.col("size_b")) * similarity - 1e-6
+    return one.join(other, "element").where("doc_id_a < doc_id_b and root_a <> root_b").where(enough).select(
+        F.col("doc_id_a").alias("a"), F.col("doc_id_b").alias("b")).distinct()
 
 
 def _verified(texts: DataFrame, pairs: DataFrame, similarity: float) -> DataFrame:

@@ -80,6 +80,18 @@ def test_near_copy_classes(spark):
     assert found[602][1] and found[603][1] and found[None] == (None, True)
 
 
+def test_rare_shingles_propose_every_similar_pair(spark):
+    common, r = words(120, 8), random.Random(9)
+    texts = [" ".join(words(r.randrange(25), 300 + i) + common + common[:r.randrange(30)]) for i in range(60)]
+    roots = [i - i % 3 if i < 12 else i for i in range(60)]
+    left = spark.createDataFrame(list(enumerate(roots)), "doc_id long, root long")
+    found = near_copies._by_rare_shingles(spark.createDataFrame(list(enumerate(texts)), SCHEMA), left, 0.8).collect()
+    bags = [Counter(zip(*(t.split()[k:] for k in range(5)))) for t in texts]
+    apart = {(a, b) for b in range(60) for a in range(b) if roots[a] != roots[b]}
+    similar = {(a, b) for a, b in apart if (bags[a] & bags[b]).total() >= 0.8 * (bags[a] | bags[b]).total()}
+    assert similar and similar <= {(x.a, x.b) for x in found} < apart
+
+
 # --- benchmark leaks ----------------------------------------------------------
 
 def test_leaks_equal_shingle_search(spark):
