@@ -191,36 +191,39 @@ def _near_centres(texts: DataFrame, alone: DataFrame, similarity: float) -> Data
 def _between_classes(texts: DataFrame, alone: DataFrame, near: DataFrame, similarity: float) -> DataFrame:
     """Links between documents that share any band and are not in one class by the links ``near``.
 
-    A class sends its first and last member of a band. In a small group every
-    pair is compared. A large group is compared with its centre, and those that
-    are not linked to it form the group of the next round. What is left after
-    two rounds has much text in common but no centre; there the rare shingles
-    tell which pairs can be similar enough."""
-    members = (_with_root(alone, near).select("root", "doc_id", F.explode("bands").alias("band"))
-               .groupBy("band", "root").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high")))
-    lone = members.groupBy("band").agg(F.count("*").alias("classes")).where("classes > 1").select("band")
-    members = saved(members.join(lone, "band").select(
-        "band", "root", F.explode(F.array_distinct(F.array("low", "high"))).alias("doc_id")), "near_copies")
-    links = texts.sparkSession.createDataFrame([], "a long, b long")
-    for _ in range(2):
-        sizes = members.groupBy("band").agg(F.count("*").alias("n")).where("n > 1")
-        shared = saved(members.join(sizes, "band"), "near_copies")
-        if shared.isEmpty():
-            break
-        small = shared.where(F.col("n") <= SMALL_GROUP)
-        pairs = small.select("band", F.col("doc_id").alias("a"), F.col("root").alias("root_a")).join(
-            small.select("band", F.col("doc_id").alias("b"), F.col("root").alias("root_b")), "band").where(
-            "a < b and root_a <> root_b").select("a", "b")
-        spokes = _spokes(shared.where(F.col("n") > SMALL_GROUP)).select(
-            "band", "root", "doc_id", F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b"))
-        found = saved(_verified(texts, pairs.union(spokes.select("a", "b")).distinct(), similarity), "near_copies")
-        links = links.union(found.where("linked").select("a", "b"))
-        members = saved(spokes.join(found.where("not linked"), ["a", "b"], "left_semi").select("doc_id", "band", "root"), "near_copies")
-    else:
-        left = saved(_with_root(members.select("doc_id").distinct(), near.union(links)), "near_copies")
-        pairs = _by_rare_shingles(texts, left, similarity)
-        links = links.union(_verified(texts, pairs, similarity).where("linked").select("a", "b"))
-    return links
+    A quick pass joins most classes: each sends its first and last member of a
+    band, and these are compared pair by pair in a small group, with its centre
+    in a large one. In bands that still hold several classes, the documents sent
+    are then compared exactly, whether linked or not: all pairs of a small group,
+    and of large ones those whose rare shingles show that they can be similar enough."""
+    sent = _undecided(_with_root(alone, near)).groupBy("band", "root").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
+    sent = saved(sent.select("band", "root", F.explode(F.array_distinct(F.array("low", "high"))).alias("doc_id")), "near_copies")
+    sizes = sent.groupBy("band").agg(F.count("*").alias("n"))
+    shared = saved(sent.join(sizes, "band"), "near_copies")
+    spokes = _spokes(shared.where(F.col("n") > SMALL_GROUP)).select(
+        F.least("doc_id", "centre").alias("a"), F.greatest("doc_id", "centre").alias("b"))
+    tried = saved(_verified(texts, _pairs(shared).union(spokes).distinct(), similarity), "near_copies")
+    links = tried.where("linked").select("a", "b")
+
+    still = _with_root(sent.groupBy("doc_id").agg(F.collect_list("band").alias("bands")), near.union(links))
+    left = saved(_undecided(still), "near_copies")
+    crowded = saved(left.where(F.col("n") > SMALL_GROUP).select("doc_id", "root").distinct(), "near_copies")
+    pairs = _pairs(left).union(_by_rare_shingles(texts, crowded, similarity)).distinct().join(tried, ["a", "b"], "left_anti")
+    return links.union(_verified(texts, pairs, similarity).where("linked").select("a", "b"))
+
+
+def _undecided(docs: DataFrame) -> DataFrame:
+    """``doc_id``, ``root`` and ``band`` of all members of bands that hold several classes, with the number ``n`` of members."""
+    members = docs.select("doc_id", "root", F.explode("bands").alias("band"))
+    several = members.groupBy("band").agg(F.count("*").alias("n"), F.min("root").alias("low"), F.max("root").alias("high")).where("low < high")
+    return members.join(several.select("band", "n"), "band")
+
+
+def _pairs(members: DataFrame) -> DataFrame:
+    """All pairs of different classes in the small groups among ``members``."""
+    one, other = (members.where(F.col("n") <= SMALL_GROUP).select("band", F.col("doc_id").alias(side), F.col("root").alias(f"root_{side}"))
+                  for side in "ab")
+    return one.join(other, "band").where("a < b and root_a <> root_b").select("a", "b")
 
 
 def _with_root(docs: DataFrame, links: DataFrame) -> DataFrame:

@@ -80,6 +80,19 @@ def test_near_copy_classes(spark):
     assert found[602][1] and found[603][1] and found[None] == (None, True)
 
 
+def links_between_classes(spark, starts, near):
+    """Links found in one band of texts that are stretches of 300 words; starts up to 32 words apart make two similar."""
+    text = words(1000, 10)
+    texts = [" ".join(words(300, 700 + i) if k is None else text[k:k + 300]) for i, k in enumerate(starts)]
+    alone = spark.createDataFrame([(i, [1]) for i in range(len(texts))], "doc_id long, bands array<long>")
+    found = near_copies._between_classes(spark.createDataFrame(list(enumerate(texts)), SCHEMA), alone, spark.createDataFrame(near, "a long, b long"), 0.8)
+    return {(x.a, x.b) for x in found.collect()}
+
+
+def test_documents_linked_to_a_centre_still_link_others(spark):
+    assert links_between_classes(spark, [0, 25, 50] + [None] * 9, []) == {(0, 1), (1, 2)}
+
+
 def test_rare_shingles_propose_every_similar_pair(spark):
     common, r = words(120, 8), random.Random(9)
     texts = [" ".join(words(r.randrange(25), 300 + i) + common + common[:r.randrange(30)]) for i in range(60)]
