@@ -193,8 +193,8 @@ def _between_classes(texts: DataFrame, alone: DataFrame, near: DataFrame, simila
 
     A quick pass joins most classes: each sends its first and last member of a
     band, and these are compared pair by pair in a small group, with its centre
-    in a large one. In bands that still hold several classes, the documents sent
-    are then compared exactly, whether linked or not: all pairs of a small group,
+    in a large one. In bands that still hold several classes, all members are then
+    compared exactly, whether sent or linked before or not: all pairs of a small group,
     and of large ones those whose rare shingles show that they can be similar enough."""
     sent = _undecided(_with_root(alone, near)).groupBy("band", "root").agg(F.min("doc_id").alias("low"), F.max("doc_id").alias("high"))
     sent = saved(sent.select("band", "root", F.explode(F.array_distinct(F.array("low", "high"))).alias("doc_id")), "near_copies")
@@ -205,8 +205,7 @@ def _between_classes(texts: DataFrame, alone: DataFrame, near: DataFrame, simila
     tried = saved(_verified(texts, _pairs(shared).union(spokes).distinct(), similarity), "near_copies")
     links = tried.where("linked").select("a", "b")
 
-    still = _with_root(sent.groupBy("doc_id").agg(F.collect_list("band").alias("bands")), near.union(links))
-    left = saved(_undecided(still), "near_copies")
+    left = saved(_undecided(_with_root(alone, near.union(links))), "near_copies")
     crowded = saved(left.where(F.col("n") > SMALL_GROUP).select("doc_id", "root").distinct(), "near_copies")
     pairs = _pairs(left).union(_by_rare_shingles(texts, crowded, similarity)).distinct().join(tried, ["a", "b"], "left_anti")
     return links.union(_verified(texts, pairs, similarity).where("linked").select("a", "b"))

@@ -93,6 +93,12 @@ def test_documents_linked_to_a_centre_still_link_others(spark):
     assert links_between_classes(spark, [0, 25, 50] + [None] * 9, []) == {(0, 1), (1, 2)}
 
 
+def test_inner_members_of_a_class_link_others(spark):
+    # of the class 0, 1, 2 only document 1 is similar to document 3
+    assert links_between_classes(spark, [25, 50, 0, 75], [(0, 1), (0, 2)]) == {(1, 3)}
+    assert links_between_classes(spark, [25, 50, 0, 75] + [None] * 9, [(0, 1), (0, 2)]) == {(0, 2), (1, 3)}
+
+
 def test_rare_shingles_propose_every_similar_pair(spark):
     common, r = words(120, 8), random.Random(9)
     texts = [" ".join(words(r.randrange(25), 300 + i) + common + common[:r.randrange(30)]) for i in range(60)]
