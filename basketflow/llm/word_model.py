@@ -48,33 +48,40 @@ def _ending_class(word: Column) -> Column:
     return END + 1 + F.pmod(F.crc32(F.substring(word, -2, 2)), F.lit(ENDINGS))
 
 
-def train_classes(classes: np.ndarray, epochs: int = 4, batch: int = 512, noise: int = 64, rate: float = 0.05,
-                  seed: int = 5) -> tuple[np.ndarray, ...]:
-    """Weights for ``normalised``, learned from a class sequence.
+def triples(classes: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
+    """The distinct (two before, one before, class) of a class sequence as one number each, and how often each occurs.
 
     ``classes`` joins texts, each closed by ``END``."""
-    rng = np.random.default_rng(seed)
     one, two = _contexts(classes)
-    share = (np.bincount(classes, minlength=CLASSES) + 0.5) / (len(classes) + 0.5 * CLASSES)
+    return np.unique((two * CLASSES + one) * CLASSES + classes, return_counts=True)
+
+
+def train_classes(codes: np.ndarray, counts: np.ndarray, epochs: int = 20, noise: int = 64, rate: float = 0.1,
+                  seed: int = 5) -> tuple[np.ndarray, ...]:
+    """Weights for ``normalised``, learned from the distinct triples of all texts and their counts.
+
+    A context counts as often as it occurs, and noise enters by its expected
+    number, not by draws. So the time taken does not grow with the texts."""
+    rng = np.random.default_rng(seed)
+    seen = np.zeros((CLASSES * CLASSES, CLASSES), np.float32)
+    seen.reshape(-1)[codes] = counts
+    mass, totals = seen.sum(1, dtype=float), seen.sum(0, dtype=float)
+    share = (totals + 0.5) / (totals.sum() + 0.5 * CLASSES)
     near, far, out = (rng.normal(0, 0.1, (CLASSES, SIZE)) for _ in range(3))
     bias, chance = np.log(share), np.log(noise * share)
     squares = [np.full(x.shape, 1e-6) for x in (near, far, out, bias)]
-    sigmoid = lambda x: 1 / (1 + np.exp(-np.clip(x, -30, 30)))
-    eye = np.eye(CLASSES)
+    eye, contexts = np.eye(CLASSES), np.flatnonzero(mass)
+    parts = max(1, min(64, len(contexts)))
     for _ in range(epochs):
-        order = rng.permutation(len(classes))
-        for k in range(0, len(order), batch):
-            at = order[k:k + batch]
-            context, true, false = near[one[at]] + far[two[at]], classes[at], rng.choice(CLASSES, noise, p=share)
-            # told from noise: the true class should look like data, the drawn ones like noise
-            miss = sigmoid((context * out[true]).sum(1) + bias[true] - chance[true]) - 1
-            wrong = sigmoid(context @ out[false].T + bias[false] - chance[false])
-            back = miss[:, None] * out[true] + wrong @ out[false]
-            steps = (eye[one[at]].T @ back, eye[two[at]].T @ back,
-                     eye[true].T @ (miss[:, None] * context) + eye[false].T @ (wrong.T @ context),
-                     eye[true].T @ miss + eye[false].T @ wrong.sum(0))
+        for at in np.array_split(rng.permutation(contexts), parts):
+            two, one = np.divmod(at, CLASSES)
+            context, true = near[one] + far[two], seen[at]
+            # told from noise: the true classes should look like data, the expected others like noise
+            data = 1 / (1 + np.exp(-np.clip(context @ out.T + bias - chance, -30, 30)))
+            miss = (data * (true + noise * mass[at, None] * share) - true) * (parts / max(1, totals.sum()))
+            back = miss @ out
+            steps = eye[one].T @ back, eye[two].T @ back, miss.T @ context, miss.sum(0)
             for value, square, step in zip((near, far, out, bias), squares, steps, strict=True):
-                step = step / len(at)
                 square += step ** 2
                 value -= rate * step / np.sqrt(square)
     return near, far, out, bias
@@ -147,11 +154,21 @@ def _counting(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             yield pa.RecordBatch.from_arrays([pa.array(found.keys(), pa.binary()), pa.array(found.values(), pa.int64())], names=["word", "n"])
 
 
-def fit(docs: DataFrame, texts: int = 1500, longest: int = 20_000) -> tuple[WordModel, DataFrame, int, int]:
+def _class_triples(model: WordModel) -> Callable:
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for batch in batches:
+            texts = batch.column("text").to_pylist()
+            for a, b in groups(texts, 1 << 22):
+                codes, counts = triples(model.classes(texts[a:b])[1])
+                yield pa.RecordBatch.from_arrays([pa.array(codes, pa.int32()), pa.array(counts, pa.int64())], names=["code", "n"])
+    return run
+
+
+def fit(docs: DataFrame) -> tuple[WordModel, DataFrame, int, int]:
     """A model of ``docs`` (``doc_id``, ``text``), its word counts, and the numbers of all and of distinct tokens.
 
-    Counts cover all documents. The class model, whose size is fixed, learns
-    from about ``texts`` of them, each of at most ``longest`` characters."""
+    Word counts and the class model both cover all documents. At most
+    ``CLASSES`` ** 3 counts of class triples reach the driver."""
     counts = saved(docs.select("text").mapInArrow(_counting, "word binary, n long").groupBy("word").agg(F.sum("n").alias("n")), "word_model")
     ends = docs.count()
     head = counts.orderBy(F.desc("n"), "word").limit(HEAD).toArrow()
@@ -167,9 +184,9 @@ def fit(docs: DataFrame, texts: int = 1500, longest: int = 20_000) -> tuple[Word
     for w, n in zip(single, head["n"].to_pylist(), strict=False):
         class_size[ending_class(w)] -= n + 1
     model = WordModel(numbers, head_class, head_count, np.log10(class_size))
-    share = F.pmod(F.xxhash64("doc_id", F.lit("word model")), F.lit(1 << 24)) / float(1 << 24) < texts / max(1, ends)
-    sample = docs.where(share & (F.length("text") <= longest)).orderBy("doc_id").select("text").toPandas()["text"].tolist()
-    model.weights = train_classes(model.classes(sample)[1] if sample else np.array([END]))
+    found = docs.select("text").mapInArrow(_class_triples(model), "code int, n long").groupBy("code").agg(
+        F.sum("n").cast("float").alias("n")).toArrow()
+    model.weights = train_classes(found["code"].to_numpy(), found["n"].to_numpy())
     return model, counts, int(totals[0] or 0) + ends, totals[1] + (ends > 0)
 
 

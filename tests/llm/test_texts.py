@@ -225,10 +225,16 @@ def test_word_model_scores(spark):
 
 
 def test_class_probabilities_sum_to_one():
-    weights = word_model.train_classes(np.array([1, 2, 3, word_model.END] * 50), epochs=1)
+    weights = word_model.train_classes(*word_model.triples(np.array([1, 2, 3, word_model.END] * 50)), epochs=1)
     assert np.allclose((10.0 ** word_model.normalised(*weights)).sum(-1), 1, atol=1e-3)
 
 
+def test_long_documents_teach_contexts(spark):
+    model = word_model.fit(spark.createDataFrame([(1, "one two three " * 3000)], SCHEMA))[0]
+    one, two, three = (model.head_class[model.head[w]] for w in (b"one", b"two", b"three"))
+    assert model.table[one, two, three] > math.log10(0.6)
+
+
 def test_word_model_of_odd_rows(spark):
     docs = spark.createDataFrame([(1, None), (2, ""), (None, "a b"), (3, "A b")], SCHEMA)
     from pyspark.sql import functions as F
