@@ -8,13 +8,15 @@ its own tokens is the probability with which its documents are kept.
 from __future__ import annotations
 
 import numpy as np
+import pandas as pd
 from pyspark.sql import Column, DataFrame, SparkSession, functions as F
 
 from basketflow.llm.saved import saved, table
+from basketflow.session import fresh_state_dir
 
 DIMENSIONS = ("source", "lang", "topic")
-#: Values of each dimension that get a target of their own, largest first; all others share one.
-MOST_VALUES = {"source": 256, "lang": 64, "topic": 16}
+#: So many combinations or fewer are raked in memory and go to every task; more are raked as a table.
+FEW_CELLS = 50_000
 #: Topics by the first pattern found in the text.
 TOPICS = (("licence", r"(?i)\blicen[cs]ed?\b|all rights reserved"), ("contact", r"[\w.]@[\w.]|https?://"),
           ("symbols", r"[#$%&*!]{2}"))
@@ -45,6 +47,30 @@ def rake(tokens: np.ndarray, codes: list[np.ndarray], targets: list[np.ndarray],
     return keep
 
 
+def rake_table(cells: DataFrame, rounds: int = 500) -> DataFrame:
+    """``cells`` (see ``_cells``) with the ``probability`` that ``rake`` gives, for any number of them."""
+    spark, made = cells.sparkSession, None
+    cells = cells.withColumn("probability", F.lit(1.0))
+    for _ in range(rounds):
+        cells = cells.withColumn("before", F.col("probability"))
+        for dim in DIMENSIONS:
+            now = cells.groupBy(f"{dim}_group").agg(F.sum(F.col("probability") * F.col("tokens")).alias("now"))
+            factor = F.when(F.col("now") > 0, F.col(f"{dim}_target") / F.col("now")).otherwise(1.0)
+            cells = cells.join(now, f"{dim}_group").withColumn("probability", F.least(F.lit(1.0), F.col("probability") * factor)).drop("now")
+            path = fresh_state_dir(spark, "mixing")
+            cells.write.parquet(path)
+            cells = spark.read.schema(cells.schema).parquet(path)
+            if made:  # the step before is not needed again
+                old = spark._jvm.org.apache.hadoop.fs.Path(made)
+                old.getFileSystem(spark._jsc.hadoopConfiguration()).delete(old, True)
+            made = path
+        moved = cells.agg(F.max(F.abs(F.col("probability") - F.col("before")))).first()[0]
+        cells = cells.drop("before")
+        if moved is None or moved < 1e-10:
+            break
+    return cells
+
+
 def tempered(totals: np.ndarray, temperature: float) -> np.ndarray:
     """Shares moved from proportional (1) towards equal (0)."""
     powers = np.where(totals > 0, np.maximum(totals, 1e-9) ** temperature, 0)
@@ -55,54 +81,56 @@ def mix(docs: DataFrame, targets: dict[str, dict[str | None, float]] | None = No
         temperature: float = 0.8, seed: int = 17) -> DataFrame:
     """Add ``tokens``, ``probability`` and ``kept`` to ``docs``, which has ``doc_id``, ``text``, ``source``, ``lang``, ``topic``.
 
-    ``targets`` gives the share of kept tokens per value of a dimension; without
-    it, shares are tempered observed ones. ``kept_share`` of all tokens is kept
+    ``targets`` gives the share of kept tokens per value of a dimension, with
+    ``other`` for all values not named; without it, every value's share is its
+    observed one, moved from proportional (``temperature`` 1) towards equal (0). ``kept_share`` of all tokens is kept
     in expectation. Null is a value like any other. Documents without tokens go
     with their combination. The draw depends on ``doc_id`` and ``seed`` alone,
     so a repeated run keeps the same documents."""
     rows = docs.withColumn("tokens", F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0)).cast("long"))
-    cells, names = _cells(rows)
-    if not len(cells):
-        return rows.withColumns({"probability": F.lit(0.0), "kept": F.lit(False)})
-    tokens = cells["tokens"].to_numpy(float)
-    codes, wanted = [], []
-    for dim in DIMENSIONS:
-        values = [*names[dim], "other"]
-        codes.append(cells[f"{dim}_no"].to_numpy(int))
-        totals = np.bincount(codes[-1], tokens, len(values))
-        share = tempered(totals, temperature)
-        if targets and dim in targets:
-            share = np.array([targets[dim].get(v, 0.0) for v in values])
-            share = share / share.sum()
-        wanted.append(share * kept_share * tokens.sum())
-    cells["probability"] = rake(tokens, codes, wanted)
-    # At most one row for each combination of listed values, so small enough to go to every task.
-    fitted = F.broadcast(docs.sparkSession.createDataFrame(
-        cells[[*(f"{d}_no" for d in DIMENSIONS), "probability"]], ", ".join([*(f"{d}_no int" for d in DIMENSIONS), "probability double"])))
-    numbered = rows.withColumns({f"{d}_no": _number(F.col(d), names[d]) for d in DIMENSIONS})
+    cells = _cells(rows, targets or {}, kept_share, temperature)
+    if cells.count() <= FEW_CELLS:
+        few = cells.toPandas()
+        codes, wanted = [], []
+        for dim in DIMENSIONS:
+            code, values = pd.factorize(few[f"{dim}_group"])
+            wanted.append(np.zeros(len(values)))
+            wanted[-1][code] = few[f"{dim}_target"]
+            codes.append(code)
+        few["probability"] = rake(few["tokens"].to_numpy(float), codes, wanted)
+        fitted = F.broadcast(docs.sparkSession.createDataFrame(
+            few[[*(f"{d}_key" for d in DIMENSIONS), "probability"]], ", ".join([*(f"{d}_key string" for d in DIMENSIONS), "probability double"])))
+    else:
+        fitted = rake_table(cells).select(*(f"{d}_key" for d in DIMENSIONS), "probability")
+    keys = [f"{d}_key" for d in DIMENSIONS]
     draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
-    return (numbered.join(fitted, [f"{d}_no" for d in DIMENSIONS], "left").drop(*(f"{d}_no" for d in DIMENSIONS))
+    return (rows.withColumns({f"{d}_key": _key(d) for d in DIMENSIONS}).join(fitted, keys, "left").drop(*keys)
             .withColumn("kept", draw < F.col("probability")))
 
 
-def _cells(rows: DataFrame):
-    """Token totals per combination, and the values listed for each dimension."""
-    totals = saved(rows.groupBy(*DIMENSIONS).agg(F.sum("tokens").alias("tokens")), "mixing")
-    names = {}
+def _key(dim: str) -> Column:
+    """A value as a string that is never null, nor equal to the group ``other``."""
+    return F.coalesce(F.concat(F.lit("="), F.col(dim)), F.lit("null"))
+
+
+def _cells(rows: DataFrame, targets: dict, kept_share: float, temperature: float) -> DataFrame:
+    """``tokens`` per combination of values, with each value's ``_key``, the ``_group`` it shares a target with, and that ``_target`` in tokens."""
+    cells = saved(rows.groupBy(*(_key(d).alias(f"{d}_key") for d in DIMENSIONS)).agg(F.sum("tokens").alias("tokens")), "mixing")
+    kept = kept_share * (cells.agg(F.sum("tokens")).first()[0] or 0)
     for dim in DIMENSIONS:
-        top = totals.groupBy(dim).agg(F.sum("tokens").alias("t")).orderBy(F.desc("t"), dim).limit(MOST_VALUES[dim])
-        names[dim] = [r[0] for r in top.collect()]
-    numbers = [_number(F.col(d), names[d]).alias(f"{d}_no") for d in DIMENSIONS]
-    return totals.groupBy(*numbers).agg(F.sum("tokens").alias("tokens")).orderBy(
-        *(f"{d}_no" for d in DIMENSIONS)).toPandas(), names
-
-
-def _number(value: Column, names: list[str | None]) -> Column:
-    """The position of a value in ``names``; one past the end if it is not listed."""
-    known = F.create_map(*[F.lit(x) for i, n in enumerate(names) if n is not None for x in (n, i)]) if any(
-        n is not None for n in names) else F.lit(None).cast("map<string,int>")
-    null = names.index(None) if None in names else len(names)
-    return F.when(value.isNull(), null).otherwise(F.coalesce(F.try_element_at(known, value), F.lit(len(names)))).cast("int")
+        key, group = f"{dim}_key", f"{dim}_group"
+        if dim in targets:
+            named = rows.sparkSession.createDataFrame(
+                [("null" if v is None else v if v == "other" else f"={v}", float(x)) for v, x in targets[dim].items()], f"{group} string, share double")
+            cells = cells.join(named.select(F.col(group).alias(key), group), key, "left").withColumn(group, F.coalesce(group, F.lit("other")))
+            shares = cells.select(group).distinct().join(named, group, "left").select(group, F.coalesce("share", F.lit(0.0)).alias("share"))
+        else:
+            cells = cells.withColumn(group, F.col(key))
+            shares = cells.groupBy(group).agg(F.sum("tokens").cast("double").alias("t")).select(
+                group, F.when(F.col("t") > 0, F.pow("t", F.lit(temperature))).otherwise(0.0).alias("share"))
+        total = shares.agg(F.sum("share")).first()[0] or 1.0
+        cells = cells.join(shares.select(group, (F.col("share") * (kept / total)).alias(f"{dim}_target")), group)
+    return saved(cells, "mixing")
 
 
 def document_mixture(spark: SparkSession, root: str) -> DataFrame:

@@ -168,6 +168,18 @@ def test_mixture_keeps_every_row_with_its_probability(spark):
     assert mixing.mix(spark.createDataFrame([], schema)).count() == 0
 
 
+def test_every_source_has_its_own_target(spark, monkeypatch):
+    from pyspark.sql import functions as F
+    docs = spark.range(1200).select(F.col("id").alias("doc_id"), F.lit("a b c d").alias("text"), F.format_string("s%04d", F.pmod("id", F.lit(400))).alias("source"),
+                                    F.lit("en").alias("lang"), F.lit("prose").alias("topic"))
+    assert all(abs(r.probability - 0.6) < 1e-6 for r in mixing.mix(docs).collect())
+    for few in (mixing.FEW_CELLS, 0):  # in memory and as a table
+        monkeypatch.setattr(mixing, "FEW_CELLS", few)
+        found = mixing.mix(docs, {"source": {"s0399": 1, "other": 999}}, kept_share=0.5).collect()
+        assert len(found) == 1200
+        assert all(abs(r.probability - (0.2 if r.source == "s0399" else 0.4995 * 400 / 399)) < 1e-3 for r in found)
+
+
 # --- token files --------------------------------------------------------------
 
 @pytest.fixture(scope="module")
