@@ -73,8 +73,8 @@ class OrderFileIngestJob:
         st.commit()
 
     def records(self) -> DataFrame:
-        return self.store.read_all("records", RECORD_SCHEMA).drop("batch_id")
+        return self.store.read_all("records", RECORD_SCHEMA).drop("version")
 
     def rejected(self) -> DataFrame:
         return self.store.read_all("rejected", StructType(
-            [StructField(c, StringType()) for c in L.REJECT_COLUMNS])).drop("batch_id")
+            [StructField(c, StringType()) for c in L.REJECT_COLUMNS])).drop("version")

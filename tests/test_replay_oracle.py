@@ -92,12 +92,12 @@ def test_hopping_state_records_hold_the_totals(spark):
     assert seen == len(totals)
 
 
-@pytest.mark.parametrize("partitions", [1, 3, 16])
-def test_distributed_ranking_equals_window_ranking(spark, partitions):
+@pytest.mark.parametrize("steps", [1, 3, 16])
+def test_distributed_ranking_equals_window_ranking(spark, steps):
     from basketflow.operators import ranking
     root = data_dir("odd")
     totals = replay.item_totals(spark, root)
-    got = ranking.rank_all_items(totals, partitions=partitions)
+    got = ranking.rank_all_items(totals, steps=steps)
     want = ranking.rank_items(totals, limit=None)
     assert sorted(got.collect()) == sorted(want.collect())
 
