@@ -57,15 +57,15 @@ def asof_users(orders: DataFrame, shoppers: DataFrame,
 
 def asof_items(orders: DataFrame, products: DataFrame,
                bucket_seconds: int = DEFAULT_BUCKET_SECONDS, drop_order_copies: bool = False,
-               times: DataFrame | None = None) -> DataFrame:
-    """Orders with the product version current at arrival; adds ``_item_found``.
+               times: DataFrame | None = None, attrs: list[str] = ITEM_ATTRS) -> DataFrame:
+    """Orders with ``attrs`` of the product version current at arrival; adds ``_item_found``.
     ``times``, the orders before any join, spares the lookup from computing
     ``orders`` twice."""
     if times is not None:
         times = times.select(F.col("item_name").alias("_k"), F.col("record_time").alias("_t"))
     return asof_lookup(orders, F.col("item_name"), _order_position(),
                        products, F.col("item_name"), _log_position("products"),
-                       F.col("deleted"), ITEM_ATTRS, bucket_seconds, found_col="_item_found",
+                       F.col("deleted"), attrs, bucket_seconds, found_col="_item_found",
                        drop_fact_copies=drop_order_copies, fact_times=times)
 
 
@@ -126,3 +126,25 @@ def join_current(orders: DataFrame, snapshot: DataFrame, order_key: str, snapsho
     snap = snapshot.select(F.col(snapshot_key).alias("_snap_key"), *attrs)
     joined = orders.join(snap, orders[order_key] == snap["_snap_key"], "left")
     return joined.drop("_snap_key")
+
+
+def recoverable(enriched: DataFrame, first_shoppers: DataFrame, first_products: DataFrame) -> DataFrame:
+    """Orders that don't count only because their buyer or product was first recorded after they arrived.
+
+    ``first_shoppers`` and ``first_products`` come from
+    :func:`~basketflow.operators.snapshots.first_versions`. A key with any record before
+    the order keeps what the order saw."""
+    rows = enriched.where(~qualifies() & ~(F.col("_user_found") & F.col("_item_found")))
+    for first, key, name, side, attrs in ((first_shoppers, "record_key", "user_name", "_user", USER_ATTRS),
+                                          (first_products, "item_name", "item_name", "_item", ITEM_ATTRS)):
+        first = first.select(F.col(name).alias("_key"), "first_record", "first_version")
+        late = (~F.col(f"{side}_found") & (F.col("first_record") > F.col("record_time")) & F.col("first_version").isNotNull())
+        rows = (rows.join(first, F.col(key) == F.col("_key"), "left").withColumn(f"{side}_late", F.coalesce(late, F.lit(False)))
+                .withColumns({a: F.when(F.col(f"{side}_late"), F.col(f"first_version.{a}")).otherwise(F.col(a)) for a in attrs})
+                .withColumns({f"{side}_found": F.col(f"{side}_found") | F.col(f"{side}_late"),
+                              f"{side}_time": F.when(F.col(f"{side}_late"), F.col("first_version.record_time"))})
+                .drop("_key", "first_record", "first_version"))
+    side = (F.when(F.col("_user_late") & F.col("_item_late"), "both").when(F.col("_user_late"), "shopper").otherwise("product"))
+    return rows.where(qualifies()).select(
+        "topic_partition", "record_offset", "category", "item_name", "price", "quantity", (F.col("price") * F.col("quantity")).alias("amount"),
+        "transaction_ms", side.alias("late_side"), F.greatest("_user_time", "_item_time").alias("recoverable_at"))

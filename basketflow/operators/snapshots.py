@@ -53,3 +53,25 @@ def versions(changelog: DataFrame, key: str, attrs: list[str],
         "topic_partition", "record_offset", key, *attrs,
         F.col("record_time").alias("valid_from"),
         F.coalesce("_next", "_next_bucket_first").alias("valid_to"))
+
+
+def change_points(changelog: DataFrame, key: str, value: str, bucket_seconds: int = DEFAULT_BUCKET_SECONDS) -> DataFrame:
+    """The records at which a key's ``value`` changes: versions that differ from the one before or follow a delete, and all deletes.
+
+    The record before is found per ``(key, time bucket)``; the first record of a
+    bucket takes the last of the key's previous busy bucket. No window spans a whole key."""
+    b = F.floor(F.unix_micros("record_time") / F.lit(bucket_seconds * 1_000_000)).cast("bigint")
+    rows = changelog.withColumn("_b", b)
+    state = F.struct("deleted", F.col(value).alias("value"))
+    lasts = rows.groupBy(key, "_b").agg(F.max_by(state, F.struct(*POSITION)).alias("_last"))
+    earlier = lasts.select(key, "_b", F.lag("_last").over(Window.partitionBy(key).orderBy("_b")).alias("_earlier"))
+    before = F.coalesce(F.lag(state).over(Window.partitionBy(key, "_b").orderBy(*POSITION)), F.col("_earlier"))
+    rows = rows.join(earlier, [key, "_b"]).withColumn("_before", before)
+    same = F.coalesce(~F.col("_before.deleted") & F.col("_before.value").eqNullSafe(F.col(value)), F.lit(False))
+    return rows.where(F.col("deleted") | ~same).select(changelog.columns)
+
+
+def first_versions(changelog: DataFrame, key: str, attrs: list[str]) -> DataFrame:
+    """Per key, the time of its first record of any kind (``first_record``) and its first version (``first_version``, null if it has none)."""
+    version = F.when(~F.col("deleted"), F.struct(*POSITION, *attrs))
+    return changelog.groupBy(key).agg(F.min("record_time").alias("first_record"), F.min(version).alias("first_version"))

@@ -18,6 +18,7 @@ from basketflow.functions.text import key_partition, null_text, shortest_double_
 from basketflow.operators import enrich as E
 from basketflow.operators import ranking as R
 from basketflow.operators import snapshots as S
+from basketflow.operators import standings as M
 from basketflow.operators import totals as T
 from basketflow.operators import windows as W
 from basketflow.operators.asof import DEFAULT_BUCKET_SECONDS
@@ -176,6 +177,31 @@ def segment_top_items(spark: SparkSession, root: str, top_n: int = R.TOP_N) -> D
     return R.rank_items(t, limit=top_n, by=["segment"])
 
 
+def recoverable_purchases(spark: SparkSession, root: str) -> DataFrame:
+    """Orders missing from the leaderboard only because their shopper or product was first recorded after they arrived."""
+    s = D.decode_shoppers(read_log(spark, root, "shoppers"), dedup=False)
+    p = D.decode_products(read_log(spark, root, "products"), dedup=False)
+    return E.recoverable(enriched(spark, root), S.first_versions(s, "user_name", E.USER_ATTRS),
+                         S.first_versions(p, "item_name", E.ITEM_ATTRS))
+
+
+def price_period_sales(spark: SparkSession, root: str) -> DataFrame:
+    """How each product sold at each price it has had, whoever bought it.
+
+    Only the records at which a price begins or ends are looked up for the
+    orders, so an order leads straight to its period."""
+    start = ["start_partition", "start_offset"]
+    points = S.change_points(products(spark, root), "item_name", "price").withColumns(
+        {"start_partition": F.col("topic_partition"), "start_offset": F.col("record_offset")})
+    sold = E.asof_items(_orders_with_copies(spark, root), points, drop_order_copies=True, attrs=start)
+    sums = sold.where("_item_found").groupBy(*start).agg(F.count(F.lit(1)).alias("order_count"), F.sum("quantity").alias("quantity"))
+    periods = S.versions(points, "item_name", ["price", *start]).join(sums, start, "left")
+    quantity = F.coalesce("quantity", F.lit(0)).cast("bigint")
+    return periods.select("topic_partition", "record_offset", "item_name", "price", "valid_from", "valid_to",
+                          F.coalesce("order_count", F.lit(0)).cast("bigint").alias("order_count"), quantity.alias("quantity"),
+                          (F.col("price") * quantity).alias("revenue"))
+
+
 # --- totals and leaderboards ------------------------------------------------
 
 def totals(spark: SparkSession, root: str, keep_first: bool = False) -> DataFrame:
@@ -204,6 +230,11 @@ def category_top_items(spark: SparkSession, root: str, top_n: int = R.TOP_N) ->
     return R.rank_items(totals(spark, root), limit=top_n)
 
 
+def daily_leaderboard_moves(spark: SparkSession, root: str, top_n: int = R.TOP_N) -> DataFrame:
+    """Which items entered, left, climbed or fell in each category's top ten, day by day (by the orders' arrival)."""
+    return M.moves(E.qualifying(enriched(spark, root), keep_time=True), top_n)
+
+
 def category_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     """Each category's top ten packed into one row, in rank order."""
     return R.pack_leaderboard(category_top_items(spark, root))

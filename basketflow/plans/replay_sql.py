@@ -291,3 +291,60 @@ SELECT topic_partition, record_offset, user_address || ',' || coalesce(gender, '
        price * quantity AS amount
 FROM enriched WHERE user_found AND user_address IS NOT NULL AND age BETWEEN 18 AND 35
 """
+
+PRICE_PERIOD_SALES_SQL = DECODED_CTES + """
+, steps AS (
+  SELECT *, CAST(deleted OR coalesce(lag(deleted) OVER w, true) OR price <> lag(price) OVER w AS INTEGER) AS step,
+         lead(record_time) OVER w AS next_time
+  FROM p_seq WINDOW w AS (PARTITION BY item_name ORDER BY seq)
+), runs AS (
+  SELECT *, sum(step) OVER (PARTITION BY item_name ORDER BY seq) AS run FROM steps
+), periods AS (
+  SELECT item_name, run, arg_min(topic_partition, seq) AS topic_partition, arg_min(record_offset, seq) AS record_offset, any_value(price) AS price,
+         min(record_time) AS valid_from, max_by(struct_pack(t := next_time), seq).t AS valid_to
+  FROM runs WHERE NOT deleted GROUP BY item_name, run
+), sold AS (
+  SELECT r.item_name, r.run, count(*) AS order_count, sum(o.quantity) AS quantity
+  FROM o_seq o ASOF JOIN runs r ON o.item_name = r.item_name AND o.seq > r.seq GROUP BY r.item_name, r.run
+)
+SELECT topic_partition, record_offset, item_name, price, valid_from, valid_to, coalesce(order_count, 0) AS order_count,
+       CAST(coalesce(quantity, 0) AS BIGINT) AS quantity, price * coalesce(quantity, 0) AS revenue
+FROM periods LEFT JOIN sold USING (item_name, run)
+"""
+
+RECOVERABLE_PURCHASES_SQL = DECODED_CTES + """
+, filled AS (
+  SELECT e.* EXCLUDE (category, price, age, user_address), s.record_time AS user_time, p.record_time AS item_time,
+         CASE WHEN s.seq IS NULL THEN e.user_address ELSE s.user_address END AS user_address, coalesce(s.age, e.age) AS age,
+         CASE WHEN p.seq IS NULL THEN e.category ELSE p.category END AS category, coalesce(p.price, e.price) AS price
+  FROM enriched e
+  LEFT JOIN (SELECT *, row_number() OVER (PARTITION BY user_name ORDER BY seq) AS n FROM s_seq WHERE NOT deleted) s
+    ON s.user_name = e.record_key AND s.n = 1 AND e.seq < (SELECT min(seq) FROM s_seq a WHERE a.user_name = e.record_key)
+  LEFT JOIN (SELECT *, row_number() OVER (PARTITION BY item_name ORDER BY seq) AS n FROM p_seq WHERE NOT deleted) p
+    ON p.item_name = e.item_name AND p.n = 1 AND e.seq < (SELECT min(seq) FROM p_seq a WHERE a.item_name = e.item_name)
+)
+SELECT topic_partition, record_offset, category, item_name, price, quantity, price * quantity AS amount, transaction_ms,
+       CASE WHEN user_time IS NULL THEN 'product' WHEN item_time IS NULL THEN 'shopper' ELSE 'both' END AS late_side,
+       greatest(user_time, item_time) AS recoverable_at
+FROM filled
+WHERE (user_found OR user_time IS NOT NULL) AND user_address IS NOT NULL AND age BETWEEN 18 AND 35
+  AND (item_found OR item_time IS NOT NULL) AND category IS NOT NULL AND (user_time IS NOT NULL OR item_time IS NOT NULL)
+"""
+
+DAILY_LEADERBOARD_MOVES_SQL = DECODED_CTES + """
+, days AS (
+  SELECT CAST(unnest(generate_series(min(record_time)::DATE, max(record_time)::DATE, INTERVAL 1 DAY)) AS DATE) AS day FROM qualifying
+), daily AS (
+  SELECT day, category, item_name, sum(quantity) AS quantity, arg_min(price, seq) * sum(quantity) AS amount
+  FROM days JOIN qualifying ON record_time::DATE <= day GROUP BY day, category, item_name
+), places AS (
+  SELECT *, row_number() OVER (PARTITION BY day, category ORDER BY amount DESC, item_name) AS place FROM daily
+), compared AS (
+  SELECT *, CASE WHEN place <= 10 THEN place END AS rank,
+         lag(CASE WHEN place <= 10 THEN place END) OVER (PARTITION BY category, item_name ORDER BY day) AS previous_rank
+  FROM places
+)
+SELECT day, category, item_name, CAST(previous_rank AS INTEGER) AS previous_rank, CAST(rank AS INTEGER) AS rank,
+       CAST(quantity AS BIGINT) AS quantity, amount
+FROM compared WHERE rank IS DISTINCT FROM previous_rank
+"""

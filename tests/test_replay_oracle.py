@@ -28,6 +28,9 @@ CASES = {
     "record_event_times": (record_event_times_job, SQL.RECORD_EVENT_TIMES_SQL),
     "orders_with_users": (replay.orders_with_users, SQL.ORDERS_WITH_USERS_SQL),
     "orders_with_items": (replay.orders_with_items, SQL.ORDERS_WITH_ITEMS_SQL),
+    "recoverable_purchases": (replay.recoverable_purchases, SQL.RECOVERABLE_PURCHASES_SQL),
+    "price_period_sales": (replay.price_period_sales, SQL.PRICE_PERIOD_SALES_SQL),
+    "daily_leaderboard_moves": (replay.daily_leaderboard_moves, SQL.DAILY_LEADERBOARD_MOVES_SQL),
     "segment_purchase_lines": (replay.segment_purchase_lines, SQL.SEGMENT_PURCHASE_LINES_SQL),
 }
 
