@@ -22,18 +22,27 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from basketflow.llm.labelled_pages import LAYOUTS
 from basketflow.llm.saved import table
 
+_ATTRIBUTES = r"""(?:[^>"']|"[^"]*"|'[^']*')*+"""
 #: Elements whose content is never text of the page.
 _HIDDEN = "script|style|noscript|template|svg|textarea|title|select|iframe|object|button"
 _MARKUP = re.compile(
-    rf"<!--.*?(?:-->|\Z)|<({_HIDDEN})\b[^>]*>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
-    r"""|<(/?)([a-zA-Z][^\s/>]*)((?:[^>"']|"[^"]*"|'[^']*')*+)>""", re.S | re.I)
+    rf"<!--.*?(?:-->|\Z)|<svg(?=[\s/>]){_ATTRIBUTES}(?<=/)>|<({_HIDDEN})(?=[\s/>]){_ATTRIBUTES}>.*?(?:</\1\s*>|\Z)|<[!?][^>]*>"
+    rf"|<(/?)([a-zA-Z][^\s/>]*)({_ATTRIBUTES})>", re.S | re.I)
 _NAMES = re.compile(r"""\b(?:class|id|role)\s*=\s*(?:"([^"]*)"|'([^']*)'|([^\s>]+))""", re.I)
 _WORD = re.compile(r"[a-z]+")
+#: A name that begins so tells of the page's state, not of what the element holds.
+_STATE = frozenset("no not has with without is hide show".split())
+#: Elements whose kind says something about their text. All others, such as ``div``, are neutral.
+_TELLING = frozenset("article main header footer nav aside form dialog menu".split())
 #: Elements that flow within a block; every other tag begins a new one.
 _INLINE = frozenset("a abbr acronym b bdi bdo big br cite code data del dfn em font i img ins kbd label mark q s samp small "
                     "span strike strong sub sup time tt u var wbr".split())
 #: Elements that never hold others.
-_VOID = frozenset("area base br col embed hr img input link meta source track wbr p li dt dd tr td th option".split())
+_VOID = frozenset("area base br col embed hr img input link meta source track wbr".split())
+#: Elements that may lack an end tag: what opening one closes, and the elements beyond which nothing is closed.
+_CLOSES = {name: (frozenset(closed.split()), frozenset(within.split())) for names, closed, within in (
+    ("li", "li", "ul ol menu"), ("dt dd", "dt dd", "dl"), ("td th", "td th", "tr table"), ("tr", "tr", "table"),
+    ("option", "option", "datalist")) for name in names.split()}
 
 
 @dataclass
@@ -46,6 +55,27 @@ class Run:
     tags: int
 
 
+def _features(name: str, attributes: str) -> frozenset[str]:
+    """What an element tells of its text: its kind, and the words of its class, id and role."""
+    found = {name} & _TELLING
+    if attributes and name not in ("html", "body"):  # their names are about the whole page
+        for m in _NAMES.finditer(attributes):
+            for word in map(_WORD.findall, (m[1] or m[2] or m[3] or "").lower().split()):
+                if word and word[0] not in _STATE:
+                    found.update(f".{w}" for w in word)
+    return frozenset(found)
+
+
+def _close(stack: list, names: frozenset[str] | set[str], within: frozenset[str]) -> None:
+    """Close the innermost open element of ``names``, and all in it, unless one of ``within`` lies between."""
+    for k in range(len(stack) - 1, 0, -1):
+        if stack[k][0] in names:
+            del stack[k:]
+            return
+        if stack[k][0] in within:
+            return
+
+
 def runs(html: str) -> Iterator[Run]:
     """The text runs of a page, with character references decoded."""
     stack: list[tuple[str, frozenset[str]]] = [("", frozenset())]
@@ -62,16 +92,21 @@ def runs(html: str) -> Iterator[Run]:
         if name == "br":
             yield Run(" ", stack[-1][1], new_block, 0)
         if name in _INLINE:
+            if closing:  # only within its block
+                if stack[-1][0] in _INLINE:
+                    _close(stack, {name}, frozenset(n for n, _ in stack if n not in _INLINE))
+            elif name not in _VOID:
+                stack.append((name, stack[-1][1] | _features(name, attributes)))
             continue
         new_block = True
         if closing:
-            for k in range(len(stack) - 1, 0, -1):
-                if stack[k][0] == name:
-                    del stack[k:]
-                    break
-        elif name not in _VOID and not attributes.endswith("/"):
-            names = {f".{w}" for m in _NAMES.finditer(attributes) for w in _WORD.findall((m[1] or m[2] or m[3] or "").lower())}
-            stack.append((name, stack[-1][1] | {name} | names))
+            _close(stack, {name}, frozenset())
+        elif name not in _VOID:
+            _close(stack, {"p"}, frozenset(n for n, _ in stack if n != "p" and n not in _INLINE))  # a block ends the paragraph before it
+            if name in _CLOSES:
+                _close(stack, *_CLOSES[name])
+            if not attributes.endswith("/"):
+                stack.append((name, stack[-1][1] | _features(name, attributes)))
     if at < len(html):
         yield Run(unescape(html[at:]), stack[-1][1], new_block, tags)
 

@@ -101,7 +101,8 @@ def manifest(rows: DataFrame, group: str, order: list[str], leaf: str, width: in
     leaves = rows.select(F.coalesce(F.concat(F.lit("="), F.col(group).cast("string")), F.lit("")).alias("tree"),
                          *(F.col(c).alias(f"order_{i}") for i, c in enumerate(order)),
                          F.unhex(leaf).alias("digest"), F.struct(*rows.columns).alias("row"))
-    nodes = numbered(leaves, "tree", [*(f"order_{i}" for i in range(len(order))), "digest"])
+    # written first, as sorting over all tasks reads its input twice
+    nodes = numbered(saved(leaves, "merkle"), "tree", [*(f"order_{i}" for i in range(len(order))), "digest"])
     nodes = saved(nodes.select("tree", "at", "n", "digest", "row"), "merkle")
     levels, tops = _grown(nodes, width)
     groups = numbered(tops.select(F.lit("").alias("all"), "tree", "digest"), "all", ["tree"])

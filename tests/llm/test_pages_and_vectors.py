@@ -3,6 +3,7 @@
 import hashlib
 
 import numpy as np
+import pytest
 
 from basketflow.llm import main_text, nearest, warc
 
@@ -14,6 +15,21 @@ def test_main_text_leaves_out_what_surrounds_it():
     assert main_text.main_text(page) == "A title\nOne & two three\nFour. Five\nLast"
 
 
+@pytest.mark.parametrize("page, text", [
+    ("<body><div><p>A</p><p>B</p></div></body>", "A\nB"),
+    ('<article><div class="column"><p>A</p></div></article>', "A"),
+    ("<article><section><p>A</p></section><p>B</p></article>", "A\nB"),
+    ('<article class="post no-comments"><p>A</p></article>', "A"),
+    ('<body class="has-sidebar"><table><tr><td><p>A</td></tr></table></body>', "A"),
+    ('<article><p>A</p><svg width="1"/><p>B</p><button-group>C</button-group><p>D</p></article>', "A\nB\nC\nD"),
+    ('<article><p>A</p><p class="advert">Buy<ul><li>one<li class="share">Send<li>two</ul></article>', "A\none\ntwo"),
+    ('<article><table><tr><td>x<td class="sidebar">menu<td>y</table><p>E <span class="advert">Buy <span>now</span> it</span> F</p></article>', "x\ny\nE F"),
+    ('<div id="wrap"><div><h2>T</h2><p>Text</p></div><div class="col sidebar"><p>side</p></div></div><div class="site-footer">foot</div>', "T\nText"),
+])
+def test_main_text_of_layouts_not_learned_from(page, text):
+    assert main_text.main_text(page) == text
+
+
 def test_main_text_of_odd_pages(spark):
     assert [main_text.main_text(x) for x in (None, "", "<p>", "<script>x", "plain  words\nonly")] == ["", "", "", "", "plain words only"]
     rows = [(1, "u", None), (2, None, "<p>é x</p>" * 3), (None, "u", "a" * 100_000)]
