@@ -69,3 +69,25 @@ def moves(purchases: DataFrame, top_n: int) -> DataFrame:
     same = [F.col(k) == F.col(f"_{k}") for k in T.KEY]
     return (changed.join(known, [*same, F.col("day") >= F.col("since"), F.col("day") < F.col("until")])
             .select(F.date_from_unix_date("day").alias("day"), *T.KEY, "previous_rank", "rank", "quantity", "amount"))
+
+
+def decisive(purchases: DataFrame, top_n: int) -> DataFrame:
+    """Purchases without which their item would not be in its category's top ``top_n``.
+
+    An item drops out if the first one below the top would then rank above it. Only the
+    few top items' purchases are looked at again."""
+    position = T.log_position_key()
+    order = Window.partitionBy("category").orderBy(F.col("amount").desc(), F.col("item_name"))
+    ranked = T.item_totals(purchases, keep_first=True).withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= top_n + 1)
+    best = ranked.where(F.col("rank") <= top_n).select(*T.KEY, "rank", F.col("quantity").alias("_all"), F.col("price").alias("_price"), "_first")
+    next_in = ranked.where(F.col("rank") > top_n).select("category", F.col("item_name").alias("_next"), F.col("amount").alias("_next_amount"))
+    theirs = purchases.join(best, T.KEY).withColumn("_is_first", position == F.col("_first"))
+    # without its first purchase, an item has the price of its second
+    second = theirs.where(~F.col("_is_first")).groupBy(*T.KEY).agg(F.min_by("price", position).alias("_second"))
+    left = F.when(F.col("_second").isNotNull(), F.when(F.col("_is_first"), F.col("_second")).otherwise(F.col("_price"))
+                  * (F.col("_all") - F.col("quantity")))
+    judged = theirs.join(second, T.KEY, "left").join(next_in, "category", "left").withColumn("amount_without", left)
+    passed = (F.col("_next_amount") > F.col("amount_without")) | (
+        (F.col("_next_amount") == F.col("amount_without")) & (F.col("_next") < F.col("item_name")))
+    return judged.where(F.col("amount_without").isNull() | passed).select(
+        "topic_partition", "record_offset", *T.KEY, "quantity", "rank", "amount_without", F.col("_next").alias("replaced_by"))

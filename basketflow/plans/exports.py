@@ -15,9 +15,11 @@ from pyspark.sql import functions as F
 from basketflow.functions.text import is_blank
 from basketflow.operators import publish as PUB
 from basketflow.operators.enrich import ITEM_ATTRS, USER_ATTRS
+from basketflow.operators.reload import missing, surplus
 from basketflow.plans import files, replay
 from basketflow.session import fresh_state_dir
 from basketflow.sources import lines as L
+from basketflow.sources import records as D
 from basketflow.sources.tables import read_log
 
 #: Key column and JSON fields of the records of each log.
@@ -91,3 +93,18 @@ def sync_dimension_logs(spark: SparkSession, root: str, out: str | None = None)
                                   F.col(attrs[0]).alias("address"), *attrs[1:]))
     return listed[0].unionByName(listed[1], allowMissingColumns=True).select(
         "log", "record_key", "change", "address", "gender", "age", "category", "price")
+
+
+def resume_order_load(spark: SparkSession, lines: DataFrame, log: DataFrame, out: str | None = None) -> DataFrame:
+    """Publish the orders of the export ``lines`` that the order ``log`` of an interrupted load still lacks.
+
+    Writes them to ``logs/orders``, numbered on from each partition's last record, and the
+    orders that the log holds too often to ``surplus``. Once they are appended, a second run finds nothing."""
+    out = out or fresh_state_dir(spark, "resume_order_load")
+    valid, held = L.parse_orders(lines), D.decode_orders(log)
+    nexts = log.groupBy("topic_partition").agg((F.max("record_offset") + 1).alias("next_offset"))
+    key, fields = RECORDS["orders"]
+    records = PUB.publish(missing(valid, held), key, fields, base_offsets=nexts)
+    PUB.write_log(records, f"{out}/logs/orders", mode="errorifexists")
+    surplus(valid, held).write.parquet(f"{out}/surplus")
+    return spark.read.schema(records.schema).parquet(f"{out}/logs/orders").select("line_id", "topic_partition", "record_key", "record_value")

@@ -235,6 +235,11 @@ def daily_leaderboard_moves(spark: SparkSession, root: str, top_n: int = R.TOP_N
     return M.moves(E.qualifying(enriched(spark, root), keep_time=True), top_n)
 
 
+def decisive_orders(spark: SparkSession, root: str, top_n: int = R.TOP_N) -> DataFrame:
+    """Single orders that alone keep an item in its category's top ten, to be checked for typing errors."""
+    return M.decisive(E.qualifying(enriched(spark, root), keep_time=True), top_n)
+
+
 def category_leaderboard(spark: SparkSession, root: str) -> DataFrame:
     """Each category's top ten packed into one row, in rank order."""
     return R.pack_leaderboard(category_top_items(spark, root))

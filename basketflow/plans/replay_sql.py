@@ -348,3 +348,17 @@ SELECT day, category, item_name, CAST(previous_rank AS INTEGER) AS previous_rank
        CAST(quantity AS BIGINT) AS quantity, amount
 FROM compared WHERE rank IS DISTINCT FROM previous_rank
 """
+
+DECISIVE_ORDERS_SQL = DECODED_CTES + """
+, tried AS (
+  SELECT q.topic_partition, q.record_offset, q.category, q.item_name, q.quantity, r.rank,
+         (SELECT arg_min(o.price, o.seq) * sum(o.quantity) FROM qualifying o
+          WHERE o.category = q.category AND o.item_name = q.item_name AND o.seq <> q.seq) AS amount_without
+  FROM qualifying q JOIN ranked r ON r.category = q.category AND r.item_name = q.item_name AND r.rank <= 10
+)
+SELECT t.*, n.item_name AS replaced_by
+FROM tried t LEFT JOIN ranked n ON n.category = t.category AND n.rank = 11
+WHERE amount_without IS NULL OR (
+  SELECT count(*) FROM totals o WHERE o.category = t.category AND o.item_name <> t.item_name
+     AND (o.amount > t.amount_without OR (o.amount = t.amount_without AND o.item_name < t.item_name))) >= 10
+"""

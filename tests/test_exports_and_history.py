@@ -1,12 +1,13 @@
 """Loading exports into the logs, and what the history of the logs tells. All rows that the tests build are made up."""
 
+import json
 import os
 import tempfile
 
 from pyspark.sql import functions as F
 
 from basketflow.operators import standings
-from basketflow.plans import exports, replay
+from basketflow.plans import exports, files, privacy, replay
 from basketflow.sources.lines import read_text_exports
 from basketflow.sources.tables import LOG_TABLES, RECORD_COLUMNS
 from tests.builders import Root, at
@@ -109,3 +110,51 @@ def test_spans_make_up_each_stretch_of_days(spark):
     for r in rows.collect():
         found.setdefault((r.day, r.until), []).extend(range(r.s.span << r.s.level, r.s.span + 1 << r.s.level))
     assert {k: sorted(v) for k, v in found.items()} == {(a, b): list(range(a, b)) for a, b in stretches}
+
+
+def test_resumed_load_publishes_what_the_log_lacks(spark):
+    root, out = Root(), tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/out"
+    same, other = "u,i,2016-11-05 10:00:00,3", "u,i,2016-11-05 10:00:00,4"
+    root.lines("order_file_lines", [("b", 1, same), ("a", 2, same), ("a", 1, same), ("b", 2, "bad"), ("b", 3, other), ("c", 1, ",i,2016-11-05 10:00:00,1")])
+    lines = files.read_lines(spark, root.path, "orders")
+    value = {"userName": "u", "itemName": "i", "transactionDate": 1478340000000, "quantity": 3}
+    for quantity in (3, 3, 4, 4):  # two of three, and one too many
+        root.record("order_records", "u", value | {"quantity": quantity}, at(0), partition=1)
+    log = spark.read.parquet(f"{root.write()}/order_records.parquet")
+    found = exports.resume_order_load(spark, lines, log, out)
+    assert sorted(r.line_id for r in found.collect()) == [0, 5]
+    assert [(r.quantity, r.exported, r.logged) for r in spark.read.parquet(f"{out}/surplus").collect()] == [(4, 1, 2)]
+    added = spark.read.parquet(f"{out}/logs/orders").withColumn("record_time", F.lit(None).cast("timestamp")).select(log.columns)
+    assert exports.resume_order_load(spark, lines, log.unionByName(added)).count() == 0
+
+
+def test_deleted_shoppers_are_erased_and_sales_stay(spark):
+    root, out = data_dir("odd"), tempfile.mkdtemp(prefix="run-", dir="/tmp") + "/out"
+    privacy.erase_deleted_shoppers(spark, root, out)
+    for log in ("orders", "shoppers"):
+        os.rename(f"{out}/{log}", f"{out}/{LOG_TABLES[log]}.parquet")
+    spark.read.parquet(f"{root}/product_records.parquet").write.parquet(f"{out}/product_records.parquet")
+    assert sorted(replay.category_top_items(spark, out).collect()) == sorted(replay.category_top_items(spark, root).collect())
+
+
+def test_erased_records_keep_all_but_the_name(spark):
+    root = Root()
+    root.user("ann", "street", "F", 20, at(0))
+    root.user("bob", "street", "M", 20, at(0))
+    root.record("shopper_records", "ann", None, at(9))
+    root.record("order_records", "ann", {"quantity": 2, "userName": "ann", "extra": {"x": [1, None, "ann"]}, "itemName": None}, at(1))
+    root.record("order_records", None, {"userName": "ann"}, at(2))
+    root.record("order_records", "bob", '{"userName" : "bob","price":1.50}', at(3))
+    root.record("order_records", "ann", "{cut", at(4))
+    root.record("order_records", "ann", None, at(5))
+    rows = privacy.erase_deleted_shoppers(spark, root.write()).collect()
+    orders = {r.record_offset: r for r in rows if r.log == "orders"}
+    shoppers = {r.record_offset: r for r in rows if r.log == "shoppers"}
+    stand_in = orders[0].record_key
+    assert stand_in != "ann" and len({stand_in, "ann", "bob"}) == 3 and sorted(orders) == [0, 1, 2, 4]
+    assert json.loads(orders[0].record_value) == {"quantity": 2, "userName": stand_in, "extra": {"x": [1, None, "ann"]}, "itemName": None}
+    assert (orders[1].record_key, json.loads(orders[1].record_value), orders[1].erased) == (None, {"userName": stand_in}, True)
+    assert (orders[2].record_value, orders[2].erased) == ('{"userName" : "bob","price":1.50}', False)
+    assert (orders[4].record_key, orders[4].record_value, orders[4].erased) == (stand_in, None, True)
+    assert json.loads(shoppers[0].record_value) == {"name": stand_in, "address": "street", "gender": "F", "age": 20}
+    assert [shoppers[i].erased for i in range(3)] == [True, False, True]

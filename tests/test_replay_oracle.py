@@ -30,6 +30,7 @@ CASES = {
     "orders_with_items": (replay.orders_with_items, SQL.ORDERS_WITH_ITEMS_SQL),
     "recoverable_purchases": (replay.recoverable_purchases, SQL.RECOVERABLE_PURCHASES_SQL),
     "price_period_sales": (replay.price_period_sales, SQL.PRICE_PERIOD_SALES_SQL),
+    "decisive_orders": (replay.decisive_orders, SQL.DECISIVE_ORDERS_SQL),
     "daily_leaderboard_moves": (replay.daily_leaderboard_moves, SQL.DAILY_LEADERBOARD_MOVES_SQL),
     "segment_purchase_lines": (replay.segment_purchase_lines, SQL.SEGMENT_PURCHASE_LINES_SQL),
 }
