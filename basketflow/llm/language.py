@@ -17,7 +17,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from basketflow.llm.saved import table
-from basketflow.llm.words import groups
+from basketflow.llm.words import groups, slices
 
 UNKNOWN = "und"
 BUCKETS = 1 << 16
@@ -185,17 +185,17 @@ def identify(docs: DataFrame, model: LanguageModel, keep: list[str]) -> DataFram
 
     Null, empty and letterless texts are ``und`` with score 0 and rejected."""
     names = ["lang_pred", "score", "rejected"]
-    rows = docs.select("text", *[F.col(c).alias(f"kept_{i}") for i, c in enumerate(keep)])
+    rows = docs.select(*[F.col(c).alias(f"kept_{i}") for i, c in enumerate(keep)], *([] if "text" in keep else ["text"]))
     schema = ", ".join([*[f"kept_{i} {docs.schema[c].dataType.simpleString()}" for i, c in enumerate(keep)],
                         "lang_pred string, score double, rejected boolean"])
-    found = rows.mapInArrow(_predicting(model), schema)
+    found = rows.mapInArrow(_predicting(model, f"kept_{keep.index('text')}" if "text" in keep else "text"), schema)
     return found.select(*[F.col(f"kept_{i}").alias(c) for i, c in enumerate(keep)], *names)
 
 
-def _predicting(model: LanguageModel) -> Callable:
+def _predicting(model: LanguageModel, text: str) -> Callable:
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        for batch in batches:
-            names, best, rejected = model.predict(batch.column("text").to_pylist())
+        for batch in slices(batches, text):
+            names, best, rejected = model.predict(batch.column(text).to_pylist())
             kept = [c for c in batch.schema.names if c != "text"]
             yield pa.RecordBatch.from_arrays(
                 [*[batch.column(c) for c in kept], pa.array(names, pa.string()), pa.array(best), pa.array(rejected)],

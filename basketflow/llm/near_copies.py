@@ -20,7 +20,7 @@ from pyspark.sql import DataFrame, SparkSession, functions as F
 from basketflow.llm.components import components
 from basketflow.llm.saved import saved, table
 from basketflow.llm.sieve import among
-from basketflow.llm.words import groups, mix, shingles, word_hashes
+from basketflow.llm.words import mix, shingles, slices, word_hashes
 
 #: Bands and components per band: of pairs at similarity 0.8, one in 3,000 shares no band.
 BANDS, ROWS = 20, 5
@@ -89,27 +89,23 @@ def band_keys(signature: np.ndarray) -> np.ndarray:
 
 
 def _sign(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        ids, digests, texts = batch.column("doc_id"), batch.column("digest"), batch.column("text").to_pylist()
-        for a, b in groups(texts):
-            owner, items, weights = bags(texts[a:b])
-            keys = band_keys(signatures(owner, items, weights, b - a))
-            filled = np.bincount(owner, minlength=b - a) > 0
-            yield pa.RecordBatch.from_arrays(
-                [ids[a:b], digests[a:b], pa.array([k if f else [] for k, f in zip(keys, filled, strict=True)], pa.list_(pa.int64()))],
-                names=["doc_id", "digest", "bands"])
+    for batch in slices(batches):
+        n = batch.num_rows
+        owner, items, weights = bags(batch.column("text").to_pylist())
+        keys = band_keys(signatures(owner, items, weights, n))
+        filled = np.bincount(owner, minlength=n) > 0
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), batch.column("digest"), pa.array([k if f else [] for k, f in zip(keys, filled, strict=True)], pa.list_(pa.int64()))],
+            names=["doc_id", "digest", "bands"])
 
 
 def _bag_rows(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-    for batch in batches:
-        texts = batch.column("text").to_pylist()
-        for a, b in groups(texts):
-            hashes, owner = shingles(*word_hashes(texts[a:b]))
-            hashes = hashes[np.lexsort((hashes, owner))]
-            cuts = np.searchsorted(owner, np.arange(b - a + 1))
-            yield pa.RecordBatch.from_arrays(
-                [batch.column("doc_id")[a:b], pa.array([hashes[cuts[i]:cuts[i + 1]].tobytes() for i in range(b - a)], pa.binary())],
-                names=["doc_id", "bag"])
+    for batch in slices(batches):
+        hashes, owner = shingles(*word_hashes(batch.column("text").to_pylist()))
+        hashes = hashes[np.lexsort((hashes, owner))]
+        cuts = np.searchsorted(owner, np.arange(batch.num_rows + 1))
+        yield pa.RecordBatch.from_arrays(
+            [batch.column("doc_id"), pa.array([hashes[a:b].tobytes() for a, b in zip(cuts, cuts[1:])], pa.binary())], names=["doc_id", "bag"])
 
 
 def _numbered(bag: np.ndarray) -> np.ndarray:

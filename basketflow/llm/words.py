@@ -9,6 +9,8 @@ from __future__ import annotations
 from collections.abc import Iterator
 
 import numpy as np
+import pyarrow as pa
+import pyarrow.compute as pc
 
 _SEPARATOR = np.ones(256, bool)
 _SEPARATOR[[*range(48, 58), *range(97, 123), *range(128, 256)]] = False
@@ -38,6 +40,17 @@ def groups(texts: list[str | None], most: int = 1 << 21) -> Iterator[tuple[int,
         yield start, len(texts)
 
 
+def slices(batches: Iterator[pa.RecordBatch], column: str = "text", most: int = 1 << 21) -> Iterator[pa.RecordBatch]:
+    """The rows of ``batches`` with about ``most`` bytes of text at a time, so that few of them are Python objects at once."""
+    for batch in batches:
+        total = np.cumsum(pc.binary_length(batch.column(column)).fill_null(0).to_numpy(zero_copy_only=False), dtype=np.int64)
+        start = done = 0
+        while start < batch.num_rows:
+            stop = max(start + 1, int(np.searchsorted(total, done + most, "right")))
+            yield batch.slice(start, stop - start)
+            start, done = stop, int(total[stop - 1])
+
+
 def word_hashes(texts: list[str | None]) -> tuple[np.ndarray, np.ndarray]:
     """The 64-bit hash of every word in order, and the first word's index of each text (plus the end)."""
     parts = [(t or "").lower().encode("utf-8", "surrogatepass") for t in texts]
