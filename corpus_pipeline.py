@@ -18,8 +18,9 @@ from basketflow.llm.saved import saved, table
 def known_language(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
     """Drop documents in no language that the labelled documents teach, letterless ones included."""
     model = language.fit(docs)
-    rows = docs.select("text", F.struct(*docs.columns).alias("row"))
-    return language.identify(rows, model, ["row"]).where("not rejected").select("row.*")
+    rows = docs.select("text", F.struct(*(c for c in docs.columns if c != "text")).alias("row"))
+    kept = language.identify(rows, model, ["text", "row"]).where("not rejected")
+    return kept.select(*(F.col("text") if c == "text" else F.col("row")[c].alias(c) for c in docs.columns))
 
 
 def one_of_each(spark: SparkSession, docs: DataFrame, sf_dir: str) -> DataFrame:
