@@ -10,13 +10,27 @@ def among(rows: DataFrame, value: str, wanted: DataFrame) -> DataFrame:
 
     The wanted values set bits in a bitmap of at most 8 MB, which goes to every
     task. With very many of them most rows pass; the result stays complete."""
-    place = F.pmod(F.xxhash64(value), F.lit(1 << 26))
-    bits = wanted.select(place.alias("place")).groupBy(F.bitmap_bucket_number("place").alias("sieve_part")).agg(
-        F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("sieve_bits"))
-    found = rows.join(F.broadcast(bits), F.bitmap_bucket_number(place) == F.col("sieve_part"))
+    place = _place(value)
+    found = rows.join(F.broadcast(_bitmap(wanted, value)), F.bitmap_bucket_number(place) == F.col("sieve_part"))
     return found.where(_bit(F.col("sieve_bits"), F.bitmap_bit_position(place))).select(rows.columns)
 
 
+def sifted(rows: DataFrame, value: str, wanted: DataFrame) -> DataFrame:
+    """All ``rows``, with ``sifted`` true for those that ``among`` returns."""
+    place = _place(value)
+    found = rows.join(F.broadcast(_bitmap(wanted, value)), F.bitmap_bucket_number(place) == F.col("sieve_part"), "left")
+    return found.select(*rows.columns, F.coalesce(_bit(F.col("sieve_bits"), F.bitmap_bit_position(place)), F.lit(False)).alias("sifted"))
+
+
+def _place(value: str) -> Column:
+    return F.pmod(F.xxhash64(value), F.lit(1 << 26))
+
+
+def _bitmap(wanted: DataFrame, value: str) -> DataFrame:
+    return wanted.select(_place(value).alias("place")).groupBy(F.bitmap_bucket_number("place").alias("sieve_part")).agg(
+        F.bitmap_construct_agg(F.bitmap_bit_position("place")).alias("sieve_bits"))
+
+
 def _bit(bits: Column, at: Column) -> Column:
     byte = F.conv(F.hex(F.substring(bits, (at / 8).cast("int") + 1, F.lit(1))), 16, 10).cast("int")
     return F.bit_get(byte, (at % 8).cast("int")) == 1

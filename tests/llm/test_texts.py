@@ -47,6 +47,27 @@ def test_repeats_equal_brute_force(spark):
     assert found == without_repeats(rows)
 
 
+def test_repeats_in_long_and_edited_copies(spark):
+    r, base = random.Random(7), " ".join(words(1500, 8))
+    rows = [(1, base), (2, base), (3, "start " + base), (4, base[700:5000] + base[300:3000]), (5, "ab" * 1500)]
+    for i in range(6, 16):
+        text = base.split(" ")
+        for _ in range(i):
+            text[r.randrange(1500)] = f"x{r.random()}"
+        rows.append((i, " ".join(text)))
+    found = {x.doc_id: (x.n_bytes, x.n_removed, x.n_spans, x.kept_sha256)
+             for x in repeats.remove_repeats(spark.createDataFrame(rows, SCHEMA).repartition(5)).collect()}
+    assert found == without_repeats(rows)
+
+
+def test_repeats_under_one_id(spark):
+    a, b = " ".join(words(60, 9)), " ".join(words(400, 10))
+    rows = [(1, a), (1, a), (1, b), (2, a), (2, b + a), (None, a)]
+    found = sorted((x.doc_id or 0, x.n_bytes, x.n_removed) for x in repeats.remove_repeats(spark.createDataFrame(rows, SCHEMA)).collect())
+    both = len(a) + len(b)
+    assert found == sorted([(0, len(a), 0), (1, len(a), 0), (1, len(a), 0), (1, len(b), 0), (2, len(a), len(a)), (2, both, both)])
+
+
 def test_repeats_of_no_rows(spark):
     assert repeats.remove_repeats(spark.createDataFrame([], SCHEMA)).count() == 0
 
