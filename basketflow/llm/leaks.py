@@ -5,11 +5,13 @@ BM25 impacts, scaled so that a segment scores 1 against itself. Every passage
 of every document is a query. As in block-max WAND, a passage only looks at
 blocks of segments, and then at single segments, whose best possible score
 reaches the threshold; very common words are left out until a candidate is
-scored in full. What is retrieved must then hold the item's own wording.
+scored in full. What is retrieved must then hold the item's own wording. Items of a few words
+have no context to score; they are searched by their exact words.
 """
 
 from __future__ import annotations
 
+import re
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -17,17 +19,34 @@ import pyarrow as pa
 from pyspark.sql import DataFrame, SparkSession, functions as F
 
 from basketflow.llm.saved import table
-from basketflow.llm.words import groups, shingles, word_hashes
+from basketflow.llm.words import groups, mix, shingles, word_hashes
 
 #: Words in a segment. A passage is two neighbouring stretches of this length, so that one holds any segment whole.
 SEGMENT = 48
 #: Segments in a block of the index.
 BLOCK = 8
-#: Least words of an item; shorter ones occur by chance.
+#: Least words of an item that is scored; shorter ones must occur word for word.
 LEAST_WORDS = 5
+#: Characters of scripts without spaces between words (Thai to Khmer, kana, Han), each a word of its own.
+_UNSPACED = re.compile("([\u0e00-\u0eff\u1000-\u109f\u1780-\u17ff\u3040-\u30ff\u3400-\u4dbf\u4e00-\u9fff\uf900-\ufaff])")
 K1, B = 1.2, 0.75
 
 
+def spaced(text: str | None) -> str:
+    """The text with spaces around every character that is a word of its own."""
+    return text if not text or text.isascii() else _UNSPACED.sub(r" \1 ", text)
+
+
+def runs(hashes: np.ndarray, firsts: np.ndarray, n: int) -> tuple[np.ndarray, np.ndarray]:
+    """Hashes of all runs of ``n`` words within a text, and the text of each."""
+    owner = np.repeat(np.arange(len(firsts) - 1), np.diff(firsts))
+    found = np.zeros(max(0, len(hashes) - n + 1), np.uint64)
+    for k in range(n):
+        found = mix(found + hashes[k:k + len(found)])
+    inside = owner[:len(found)] == owner[n - 1:]
+    return found[inside], owner[:len(found)][inside]
+
+
 class Postings:
     """For each term the targets it occurs in and its impact there."""
 
@@ -55,7 +74,13 @@ class LeakIndex:
 
     def __init__(self, ids: list[int], texts: list[str], threshold: float = 0.5, overlap: float = 0.8):
         self.threshold, self.overlap = threshold, overlap
+        texts = [spaced(t) for t in texts]
         hashes, firsts = word_hashes(texts)
+        self.short: dict[int, dict[int, list[int]]] = {}  # by number of words: the items of each run
+        for i in np.flatnonzero((np.diff(firsts) > 0) & (np.diff(firsts) < LEAST_WORDS)).tolist():
+            words = hashes[firsts[i]:firsts[i + 1]]
+            run = int(runs(words, np.array([0, len(words)]), len(words))[0][0])
+            self.short.setdefault(len(words), {}).setdefault(run, []).append(ids[i])
         long = [i for i in range(len(texts)) if firsts[i + 1] - firsts[i] >= LEAST_WORDS]
         self.items = [(ids[i], np.unique(shingles(hashes[firsts[i]:firsts[i + 1]], np.array([0, firsts[i + 1] - firsts[i]]))[0]),
                        self._answer(texts[i])) for i in long]
@@ -106,12 +131,22 @@ class LeakIndex:
 
     def find(self, texts: list[str | None]) -> list[tuple[int, int, float, float]]:
         """Text index, item id, best passage score and shingle overlap of every leaked item."""
-        if not self.size:
-            return []
-        hashes, firsts = word_hashes(texts)
+        hashes, firsts = word_hashes([spaced(t) for t in texts])
+        return self._whole(hashes, firsts) + (self._scored(hashes, firsts) if self.size else [])
+
+    def _whole(self, hashes: np.ndarray, firsts: np.ndarray) -> list[tuple[int, int, float, float]]:
+        """The short items that occur word for word."""
+        found = set()
+        for n, items in self.short.items():
+            seen, owner = runs(hashes, firsts, n)
+            there = np.isin(seen, np.fromiter(items, np.uint64, len(items)))
+            found |= {(i, item) for i, run in zip(owner[there].tolist(), seen[there].tolist(), strict=True) for item in items[run]}
+        return [(i, item, 1.0, 1.0) for i, item in sorted(found)]
+
+    def _scored(self, hashes: np.ndarray, firsts: np.ndarray) -> list[tuple[int, int, float, float]]:
         # Stretches are numbered through, with a free number after each text.
         stretches = np.concatenate(([0], np.cumsum(-(-np.diff(firsts) // SEGMENT) + 1)))
-        owner = np.repeat(np.arange(len(texts)), np.diff(firsts))
+        owner = np.repeat(np.arange(len(firsts) - 1), np.diff(firsts))
         place = stretches[owner] + (np.arange(len(hashes)) - firsts[owner]) // SEGMENT
         terms = np.minimum(np.searchsorted(self.vocabulary, hashes), len(self.vocabulary) - 1)
         known = self.vocabulary[terms] == hashes
@@ -161,8 +196,11 @@ def leaks(docs: DataFrame, items: DataFrame, threshold: float = 0.5, overlap: fl
 
     An item counts as leaked when a passage reaches ``threshold`` of the item's
     own BM25 score and the document holds at least ``overlap`` of its five-word
-    shingles and of the words of its last line. Items that are null or have
-    under five words are not searched; null or empty documents have no leaks.
+    shingles and of the words of its last line. An item of under five words
+    counts where its words occur in sequence, with a score of 1; leave out items
+    that are everyday phrases. In scripts without spaces every character is a
+    word. Null items and items without words are not searched; null or empty
+    documents have no leaks.
     Large benchmarks are searched in parts of about ``index_chars`` characters,
     each small enough for every task to hold."""
     spark = docs.sparkSession

@@ -81,13 +81,17 @@ def mix(docs: DataFrame, targets: dict[str, dict[str | None, float]] | None = No
         temperature: float = 0.8, seed: int = 17) -> DataFrame:
     """Add ``tokens``, ``probability`` and ``kept`` to ``docs``, which has ``doc_id``, ``text``, ``source``, ``lang``, ``topic``.
 
+    Columns of ``docs`` that have the names of the added ones are replaced.
+
     ``targets`` gives the share of kept tokens per value of a dimension, with
     ``other`` for all values not named; without it, every value's share is its
     observed one, moved from proportional (``temperature`` 1) towards equal (0). ``kept_share`` of all tokens is kept
     in expectation. Null is a value like any other. Documents without tokens go
     with their combination. The draw depends on ``doc_id`` and ``seed`` alone,
     so a repeated run keeps the same documents."""
-    rows = docs.withColumn("tokens", F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0)).cast("long"))
+    docs = docs.drop("tokens", "probability", "kept")
+    tokens = F.coalesce(F.regexp_count("text", F.lit(r"\S+")), F.lit(0)).cast("long").alias("tokens")
+    rows = docs.select(*DIMENSIONS, tokens)
     cells = _cells(rows, targets or {}, kept_share, temperature)
     if cells.count() <= FEW_CELLS:
         few = cells.toPandas()
@@ -102,10 +106,11 @@ def mix(docs: DataFrame, targets: dict[str, dict[str | None, float]] | None = No
             few[[*(f"{d}_key" for d in DIMENSIONS), "probability"]], ", ".join([*(f"{d}_key string" for d in DIMENSIONS), "probability double"])))
     else:
         fitted = rake_table(cells).select(*(f"{d}_key" for d in DIMENSIONS), "probability")
-    keys = [f"{d}_key" for d in DIMENSIONS]
-    draw = F.pmod(F.xxhash64("doc_id", F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
-    return (rows.withColumns({f"{d}_key": _key(d) for d in DIMENSIONS}).join(fitted, keys, "left").drop(*keys)
-            .withColumn("kept", draw < F.col("probability")))
+    # qualified names, as the documents may have columns named like the keys
+    same = [_key(f"docs.{d}") == F.col(f"fitted.{d}_key") for d in DIMENSIONS]
+    draw = F.pmod(F.xxhash64("docs.doc_id", F.lit(seed)), F.lit(1 << 40)) / float(1 << 40)
+    return docs.alias("docs").join(fitted.alias("fitted"), same, "left").select(
+        "docs.*", tokens, "fitted.probability", (draw < F.col("fitted.probability")).alias("kept"))
 
 
 def _key(dim: str) -> Column:

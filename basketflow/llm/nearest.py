@@ -10,6 +10,7 @@ comparison are merged.
 
 from __future__ import annotations
 
+import math
 from collections.abc import Callable, Iterator
 
 import numpy as np
@@ -18,11 +19,12 @@ from pyspark.sql import Column, DataFrame, SparkSession, Window, functions as F
 
 from basketflow.llm.saved import saved, table
 
+#: Least number of pivots; from 65,536 vectors on, an eighth of the root of their number.
 PIVOTS = 32
 #: Vectors and queries compared at once.
 ROWS, QUERIES = 1024, 256
-#: Rows of a cell that one task packs; larger cells are dealt to several tasks.
-CELL_ROWS = 200_000
+#: Rows in a slice of a cell. Each slice is packed and searched on its own.
+SLICE_ROWS = 200_000
 
 
 def whole_numbers(vector: Column, scale: int = 1024) -> Column:
@@ -61,17 +63,17 @@ def _dealing(pivots: np.ndarray) -> Callable:
 
 
 def _packing(width: int) -> Callable:
-    """Blocks of vectors of one cell, from rows sorted by cell."""
+    """Blocks of vectors of one slice, from rows sorted by cell and slice."""
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            cells, ids = batch.column("cell").to_numpy(), batch.column("vec_id").to_numpy()
+            cells, parts, ids = (batch.column(name).to_numpy() for name in ("cell", "slice", "vec_id"))
             vectors = _matrix(batch.column("vec"), width)
-            cuts = [0, *(np.flatnonzero(np.diff(cells)) + 1).tolist(), len(cells)]
+            cuts = [0, *(np.flatnonzero((np.diff(cells) != 0) | (np.diff(parts) != 0)) + 1).tolist(), len(cells)]
             for a, b in zip(cuts, cuts[1:]):
                 for k in range(a, b, ROWS):
                     to = min(b, k + ROWS)
-                    yield pa.RecordBatch.from_pydict({"cell": pa.array([cells[k]], pa.int32()), "ids": [ids[k:to].tobytes()],
-                                                      "vectors": [vectors[k:to].tobytes()]})
+                    yield pa.RecordBatch.from_pydict({"cell": pa.array([cells[k]], pa.int32()), "slice": pa.array([parts[k]], pa.int32()),
+                                                      "ids": [ids[k:to].tobytes()], "vectors": [vectors[k:to].tobytes()]})
     return run
 
 
@@ -121,22 +123,26 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
     null ids take no part; a shorter vector counts as ending in zeros. Sums must
     fit 64 bits."""
     rows = saved(vectors.where("vec_id is not null and vec is not null").select(F.col("vec_id").cast("long"), "vec"), "nearest")
-    width = rows.agg(F.max(F.size("vec"))).first()[0]
+    width, total = rows.agg(F.max(F.size("vec")), F.count("*")).first()
     spark = vectors.sparkSession
     if width is None:
         return spark.createDataFrame([], "query_id long, rank int, vec_id long, score long")
     width = max(1, width)
-    chosen = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(PIVOTS).toArrow()
+    chosen = rows.orderBy(F.xxhash64("vec_id"), "vec_id").limit(max(PIVOTS, math.isqrt(total) // 8)).toArrow()
     pivot_ids, pivots = chosen["vec_id"].to_numpy(), _matrix(chosen["vec"].combine_chunks(), width)
     dealt = saved(rows.mapInArrow(_dealing(pivots), "vec_id long, vec array<long>, cell int, distance double"), "nearest")
     cells = dealt.groupBy("cell").agg(F.count("*").alias("n"), F.max("distance").alias("radius")).collect()
-    tasks = F.create_map(*[F.lit(x) for c in cells for x in (c["cell"], -(-c["n"] // CELL_ROWS))])
-    spread = F.pmod(F.xxhash64("vec_id"), tasks[F.col("cell")])
-    data = dealt.repartition("cell", spread).sortWithinPartitions("cell").mapInArrow(
-        _packing(width), "cell int, ids binary, vectors binary")
-    asked = dealt.where(is_query).repartition("cell", spread).mapInArrow(
+    slices = [1] * len(pivots)
+    for c in cells:
+        slices[c["cell"]] = -(-c["n"] // SLICE_ROWS)
+    n_slices = F.get(F.lit(slices), F.col("cell"))
+    dealt = dealt.withColumn("slice", F.pmod(F.xxhash64("vec_id"), n_slices).cast("int"))
+    data = dealt.repartition("cell", "slice").sortWithinPartitions("cell", "slice").mapInArrow(
+        _packing(width), "cell int, slice int, ids binary, vectors binary")
+    asked = dealt.where(is_query).repartition("cell", "slice").mapInArrow(
         _asking(pivot_ids, pivots, [(c["cell"], c["radius"]) for c in cells], k), "cell int, query_ids binary, queries binary")
-    found = data.join(asked, "cell").mapInArrow(_solving(width, k), "query_id long, vec_id long, score long")
+    asked = asked.withColumn("slice", F.explode(F.sequence(F.lit(0), n_slices - 1)))
+    found = data.join(asked, ["cell", "slice"]).mapInArrow(_solving(width, k), "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

@@ -100,6 +100,14 @@ def _writing(dictionary: bytes, date: str) -> Callable:
     return run
 
 
+def _sample(rows: DataFrame, samples: int, longest: int) -> list[bytes]:
+    """Some pages of at most ``longest`` characters: ids are chosen first, then only their pages are read."""
+    short = rows.where(F.length("html").between(1, longest))
+    ids = short.select("page_id").where("page_id is not null").orderBy(F.xxhash64("page_id", F.lit("sample")), "page_id").limit(samples)
+    chosen = short.join(F.broadcast(ids.distinct()), "page_id").groupBy("page_id").agg(F.min("html").alias("html"))
+    return [r["html"].encode("utf-8", "surrogatepass") for r in chosen.orderBy("page_id").collect()]
+
+
 def write_archives(pages: DataFrame, path: str, samples: int = 1000, longest: int = 100_000) -> None:
     """Archive every row of ``pages`` (``page_id``, ``url``, ``html``) in files under ``path``.
 
@@ -111,9 +119,7 @@ def write_archives(pages: DataFrame, path: str, samples: int = 1000, longest: in
     digests = rows.select("page_id", F.sha1("html").alias("digest"), F.octet_length("html").alias("n"))
     repeated = saved(digests.where(F.col("n") >= LEAST_REVISIT).groupBy("digest").agg(
         F.count("*").alias("copies"), F.max("page_id").alias("stored")).where("copies > 1").drop("copies"), "warc")
-    sample = (rows.where(F.length("html").between(1, longest)).orderBy(F.xxhash64("page_id", F.lit("sample")), "page_id")
-              .limit(samples).select("html").collect())
-    dictionary = train([r["html"].encode("utf-8", "surrogatepass") for r in sample])
+    dictionary = train(_sample(rows, samples, longest))
     date = datetime.datetime.now(datetime.timezone.utc).strftime("%Y-%m-%dT%H:%M:%SZ")
     named = rows.withColumn("digest", F.sha1("html")).join(repeated, "digest", "left").select(
         "page_id", "url", "html", F.when(~F.col("page_id").eqNullSafe(F.col("stored")), F.col("stored")).alias("refers_to"))

@@ -51,6 +51,14 @@ def test_archives_round_trip(spark):
     assert {k: r.refers_to for k, r in found.items() if r.record_type == "revisit"} == {1: 3, 2: 3}
 
 
+def test_archives_of_repeated_rows_and_of_none(spark):
+    rows, schema = [(1, "u", "<p>same</p>" * 200)] * 30 + [(None, None, "x")] * 2, "page_id long, url string, html string"
+    for some in (rows, []):
+        path = f"{spark.conf.get('spark.checkpoint.dir')}/archives-{np.random.default_rng().integers(1 << 60)}"
+        warc.write_archives(spark.createDataFrame(some, schema), path)
+        assert warc.read_archives(spark, path).count() == len(some)
+
+
 def test_nearest_equals_brute_force(spark):
     r = np.random.default_rng(3)
     vectors = [r.integers(-300, 300, 8).tolist() for _ in range(300)] + [[5] * 8] * 200 + [None, [], [7]]
@@ -64,6 +72,14 @@ def test_nearest_equals_brute_force(spark):
     assert sorted(map(tuple, found.collect())) == want
 
 
+def test_nearest_in_cells_of_several_slices(spark, monkeypatch):
+    rows = [(i, [i % 7, i % 11, i % 13]) for i in range(400)]
+    frame = spark.createDataFrame(rows, "vec_id long, vec array<long>")
+    want = sorted(map(tuple, nearest.nearest(frame, nearest.F.col("vec_id") % 20 == 0).collect()))
+    monkeypatch.setattr(nearest, "SLICE_ROWS", 5)
+    assert sorted(map(tuple, nearest.nearest(frame, nearest.F.col("vec_id") % 20 == 0).collect())) == want and len(want) == 200
+
+
 def test_vectors_with_gaps_take_no_part(spark):
     rows = [(1, [1.5, 2.0]), (2, [None, 1.0]), (3, [float("nan"), 1.0]), (4, None), (5, [float("inf"), 0.0]), (6, [-0.0001, 0.5])]
     found = spark.createDataFrame(rows, "vec_id long, v array<float>").select("vec_id", nearest.whole_numbers(nearest.F.col("v")).alias("v"))

@@ -146,6 +146,15 @@ def test_leaks_equal_shingle_search(spark):
     assert {(r.doc_id, r.item_id) for r in parts.collect()} == {(r.doc_id, r.item_id) for r in found}
 
 
+def test_short_items_and_scripts_without_spaces(spark):
+    chinese = "床前明月光疑是地上霜举头望明月低头思故乡"
+    docs = [(1, "He said: Blue-green moon rises!"), (2, "moon green blue rises"), (3, "blue"), (4, "green moon"), (5, None),
+            (6, "前言" + chinese + "后记"), (7, "床前的故乡没有明月"), (8, "他望明月而去")]
+    items = [(10, "blue green moon"), (11, chinese), (12, "望明月"), (13, None), (14, "?!"), (15, "blue green moon")]
+    found = leaks.leaks(spark.createDataFrame(docs, SCHEMA), spark.createDataFrame(items, "item_id long, text string")).collect()
+    assert sorted((r.doc_id, r.item_id) for r in found) == [(1, 10), (1, 15), (6, 11), (6, 12), (8, 12)]
+
+
 def test_no_leaks_without_items(spark):
     none = spark.createDataFrame([], "item_id long, text string")
     assert leaks.leaks(spark.createDataFrame([(1, "a b c d e f")], SCHEMA), none).count() == 0
@@ -189,6 +198,14 @@ def test_mixture_keeps_every_row_with_its_probability(spark):
     assert mixing.mix(spark.createDataFrame([], schema)).count() == 0
 
 
+def test_mixture_of_documents_with_columns_of_the_same_names(spark):
+    rows = [(i, "a b", "s", "en", "prose", 7.0, "x", 1) for i in range(20)]
+    docs = spark.createDataFrame(rows, "doc_id long, text string, source string, lang string, topic string, Probability double, source_key string, tokens int")
+    found = mixing.mix(docs)
+    assert found.columns == ["doc_id", "text", "source", "lang", "topic", "source_key", "tokens", "probability", "kept"]
+    assert all(r.source_key == "x" and r.tokens == 2 and abs(r.probability - 0.6) < 1e-6 for r in found.collect())
+
+
 def test_every_source_has_its_own_target(spark, monkeypatch):
     from pyspark.sql import functions as F
     docs = spark.range(1200).select(F.col("id").alias("doc_id"), F.lit("a b c d").alias("text"), F.format_string("s%04d", F.pmod("id", F.lit(400))).alias("source"),
