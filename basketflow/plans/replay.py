@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 
 from basketflow.functions.payload import item_sum_struct, to_json_keep_nulls
 from basketflow.functions.text import key_partition, null_text, shortest_double_text
+from basketflow.operators import companions as C
 from basketflow.operators import enrich as E
 from basketflow.operators import ranking as R
 from basketflow.operators import snapshots as S
@@ -202,6 +203,11 @@ def price_period_sales(spark: SparkSession, root: str) -> DataFrame:
                           (F.col("price") * quantity).alias("revenue"))
 
 
+def also_bought_items(spark: SparkSession, root: str, top_n: int = 10) -> DataFrame:
+    """For each item the ten others that most shoppers bought on the same day, for recommendations on its page."""
+    return C.companions(D.decode_orders(read_log(spark, root, "orders"), dedup=False), top_n)
+
+
 # --- totals and leaderboards ------------------------------------------------
 
 def totals(spark: SparkSession, root: str, keep_first: bool = False) -> DataFrame:

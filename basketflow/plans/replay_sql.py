@@ -362,3 +362,16 @@ WHERE amount_without IS NULL OR (
   SELECT count(*) FROM totals o WHERE o.category = t.category AND o.item_name <> t.item_name
      AND (o.amount > t.amount_without OR (o.amount = t.amount_without AND o.item_name < t.item_name))) >= 10
 """
+
+ALSO_BOUGHT_ITEMS_SQL = DECODED_CTES + """
+, bought AS (
+  SELECT DISTINCT record_key, floor(transaction_ms / 86400000.0) AS day, item_name FROM orders
+  WHERE record_key IS NOT NULL AND item_name IS NOT NULL AND quantity > 0
+), shared AS (
+  SELECT a.item_name, b.item_name AS other_item, count(DISTINCT record_key) AS shoppers
+  FROM bought a JOIN bought b USING (record_key, day) WHERE a.item_name <> b.item_name GROUP BY ALL
+)
+SELECT * FROM (
+  SELECT *, row_number() OVER (PARTITION BY item_name ORDER BY shoppers DESC, other_item) AS rank FROM shared WHERE shoppers >= 2)
+WHERE rank <= 10
+"""

@@ -30,6 +30,7 @@ CASES = {
     "orders_with_items": (replay.orders_with_items, SQL.ORDERS_WITH_ITEMS_SQL),
     "recoverable_purchases": (replay.recoverable_purchases, SQL.RECOVERABLE_PURCHASES_SQL),
     "price_period_sales": (replay.price_period_sales, SQL.PRICE_PERIOD_SALES_SQL),
+    "also_bought_items": (replay.also_bought_items, SQL.ALSO_BOUGHT_ITEMS_SQL),
     "decisive_orders": (replay.decisive_orders, SQL.DECISIVE_ORDERS_SQL),
     "daily_leaderboard_moves": (replay.daily_leaderboard_moves, SQL.DAILY_LEADERBOARD_MOVES_SQL),
     "segment_purchase_lines": (replay.segment_purchase_lines, SQL.SEGMENT_PURCHASE_LINES_SQL),
@@ -43,7 +44,7 @@ def test_dirty_sample(spark, name):
     assert_same(job(spark, root), duck(root), sql)
 
 
-@pytest.mark.parametrize("name", ["category_top_items", "enriched_orders", "shopper_versions"])
+@pytest.mark.parametrize("name", ["also_bought_items", "category_top_items", "enriched_orders", "shopper_versions"])
 def test_scale_sample(spark, name):
     root = data_dir("sf0.01")
     job, sql = CASES[name]
