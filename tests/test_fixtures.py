@@ -9,17 +9,29 @@ from basketflow.plans import files, replay
 from tests.builders import Root, at
 
 # The small sample shop: four buyers, four items each alone in its category,
-# and sixteen orders as (quantity, seconds after 2016-11-11 00:00:00 UTC).
+# and sixteen orders as (buyer, item, seconds after 2016-11-11 00:00:00 UTC, quantity).
 USERS = [("Jack", "BJ", "male", 23), ("Lily", "SH", "female", 21), ("Mike", "SZ", "male", 22),
          ("Lucy", "GZ", "female", 20)]
 ITEMS = [("iphone", "BJ", "phone", 5388.88), ("ipad", "SH", "pad", 4888.88),
          ("iwatch", "SZ", "watch", 2668.88), ("ipod", "GZ", "pod", 1888.88)]
-ORDERS = {
-    "Jack": [(3, 1), (4, 2), (5, 3), (4, 4)],
-    "Lily": [(2, 8), (3, 6), (4, 7), (3, 9)],
-    "Mike": [(4, 13), (2, 11), (3, 12), (3, 14)],
-    "Lucy": [(5, 19), (4, 17), (3, 18), (3, 16)],
-}
+ORDERS = [
+    ("Jack", "iphone", 1, 3),
+    ("Jack", "ipad", 2, 4),
+    ("Jack", "iwatch", 3, 5),
+    ("Jack", "ipod", 4, 4),
+    ("Lily", "ipad", 6, 3),
+    ("Lily", "iwatch", 7, 4),
+    ("Lily", "iphone", 8, 2),
+    ("Lily", "ipod", 9, 3),
+    ("Mike", "ipad", 11, 2),
+    ("Mike", "iwatch", 12, 3),
+    ("Mike", "iphone", 13, 4),
+    ("Mike", "ipod", 14, 3),
+    ("Lucy", "ipod", 16, 3),
+    ("Lucy", "ipad", 17, 4),
+    ("Lucy", "iwatch", 18, 3),
+    ("Lucy", "iphone", 19, 5),
+]
 
 
 @pytest.fixture(scope="module")
@@ -29,9 +41,8 @@ def sample_root():
         r.user(name, addr, gender, age, at(-100 + i))
     for i, (name, addr, cat, price) in enumerate(ITEMS):
         r.item(name, addr, cat, price, at(-50 + i))
-    for user, rows in ORDERS.items():
-        for (qty, sec), (item, *_rest) in zip(rows, ITEMS):
-            r.order(user, item, qty, at(sec))
+    for user, item, seconds, quantity in ORDERS:
+        r.order(user, item, quantity, at(seconds))
     return r.write()
 
 
