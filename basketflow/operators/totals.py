@@ -83,6 +83,12 @@ def merge_totals(earlier: DataFrame, later: DataFrame, by: list[str] | None = No
     cols = [*by, *KEY, "price", "quantity", "transaction_ms"]
     both = (earlier.select(*cols, F.lit(0).alias("_side"))
             .unionByName(later.select(*cols, F.lit(1).alias("_side"))))
+    return merge_sides(both, by)
+
+
+def merge_sides(both: DataFrame, by: list[str] | None = None) -> DataFrame:
+    """The merge of :func:`merge_totals` for totals in one table, where ``_side`` is 0 for the earlier stretch and 1 for the later."""
+    by = by or []
     agg = both.groupBy(*by, *KEY).agg(
         F.sum("quantity").alias("quantity"),
         F.min_by(F.struct("price", "transaction_ms"), "_side").alias("_f"))

@@ -270,12 +270,12 @@ def merge_item_totals(spark: SparkSession, root: str, cut=None) -> DataFrame:
     q = E.qualifying(enriched(spark, root), keep_time=True)
     if cut is None:
         # A scalar subquery: planned once, evaluated distributed, no driver round trip.
-        before = F.col("record_time") < T.earlier_later_cut(orders(spark, root)).scalar()
+        times = D.decode_orders(read_log(spark, root, "orders"), dedup=False).select(*S.POSITION).distinct()
+        before = F.col("record_time") < T.earlier_later_cut(times).scalar()
     else:
         before = F.col("record_time") < F.lit(cut).cast("timestamp")
-    earlier = T.item_totals(q.where(before))
-    later = T.item_totals(q.where(~before))
-    return T.merge_totals(earlier, later)
+    # one pass over the purchases adds up both stretches
+    return T.merge_sides(T.item_totals(q.withColumn("_side", F.when(before, 0).otherwise(1)), by=["_side"]))
 
 
 def apply_total_overrides(spark: SparkSession, root: str) -> DataFrame:
