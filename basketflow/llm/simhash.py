@@ -77,7 +77,8 @@ def links(prints: DataFrame) -> DataFrame:
     entries = [F.when(F.col("closed").bitwiseAND(_bit(i)) == 0,
                       F.col("value").bitwiseOR(_bit(i)) + F.lit(i << 32) + F.shiftleft(F.col("half").cast("long"), 37)) for i in range(32)]
     variants = halves.select(F.explode(F.array_compact(F.array(*entries))).alias("entry"), "print")
-    one, other = (variants.select("entry", F.col("print").alias(side)) for side in "ab")
+    # a merge join: Spark takes the entries, 32 to a half, for as small as the halves and would send them all to every task
+    one, other = (variants.select("entry", F.col("print").alias(side)).hint("merge") for side in "ab")
     near = one.join(other, "entry").where("a < b").where(F.bit_count(F.col("a").bitwiseXOR(F.col("b"))) <= DISTANCE)
     crowded = halves.where("closed <> 0").select("print").distinct()
     points = crowded.select("print", F.explode(F.array(F.col("print"), *(F.col("print").bitwiseXOR(_bit(i)) for i in range(64)))).alias("point"))

@@ -152,6 +152,12 @@ def test_fingerprints_and_components(spark):
     assert simhash.near_copies(spark.createDataFrame([], "doc_id long, text string")).count() == 0
 
 
+def test_fingerprint_entries_are_not_sent_to_every_task(spark):
+    """There are 64 entries to a fingerprint, which Spark's estimate of their size leaves out."""
+    found = simhash.links(spark.range(500).selectExpr("xxhash64(id) print"))
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 @pytest.mark.parametrize("crowd", [1, 16, 10**6])
 def test_links_join_all_near_fingerprints(spark, monkeypatch, crowd):
     """Many fingerprints share a half, so that both ways of joining them are used."""
