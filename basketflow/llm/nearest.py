@@ -142,7 +142,8 @@ def nearest(vectors: DataFrame, is_query: Column, k: int = 10) -> DataFrame:
     asked = dealt.where(is_query).repartition("cell", "slice").mapInArrow(
         _asking(pivot_ids, pivots, [(c["cell"], c["radius"]) for c in cells], k), "cell int, query_ids binary, queries binary")
     asked = asked.withColumn("slice", F.explode(F.sequence(F.lit(0), n_slices - 1)))
-    found = data.join(asked, ["cell", "slice"]).mapInArrow(_solving(width, k), "query_id long, vec_id long, score long")
+    # a merge join: Spark can't tell that each query goes to many cells, and would send all of them to every task
+    found = data.join(asked.hint("merge"), ["cell", "slice"]).mapInArrow(_solving(width, k), "query_id long, vec_id long, score long")
     order = Window.partitionBy("query_id").orderBy(F.desc("score"), "vec_id")
     return found.withColumn("rank", F.row_number().over(order)).where(F.col("rank") <= k).select("query_id", "rank", "vec_id", "score")
 

@@ -80,6 +80,12 @@ def test_nearest_in_cells_of_several_slices(spark, monkeypatch):
     assert sorted(map(tuple, nearest.nearest(frame, nearest.F.col("vec_id") % 20 == 0).collect())) == want and len(want) == 200
 
 
+def test_queries_are_not_sent_to_every_task(spark):
+    """A query goes to many cells, which Spark's estimate of the size leaves out."""
+    found = nearest.nearest(spark.range(300).selectExpr("id vec_id", "array(id % 7, id % 11) vec"), nearest.F.col("vec_id") % 50 == 0)
+    assert "BroadcastHashJoin" not in found._jdf.queryExecution().executedPlan().toString()
+
+
 def test_vectors_with_gaps_take_no_part(spark):
     rows = [(1, [1.5, 2.0]), (2, [None, 1.0]), (3, [float("nan"), 1.0]), (4, None), (5, [float("inf"), 0.0]), (6, [-0.0001, 0.5])]
     found = spark.createDataFrame(rows, "vec_id long, v array<float>").select("vec_id", nearest.whole_numbers(nearest.F.col("v")).alias("v"))
