@@ -3,6 +3,8 @@
 import os
 import tempfile
 
+import pytest
+
 from basketflow.operators import windows as W
 from basketflow.sources import records as D
 
@@ -21,6 +23,25 @@ def test_saved_windows_take_little_space(spark):
     assert size < 2.5 * spark.read.parquet(path).count()
 
 
+@pytest.mark.parametrize("runs_per_task", [W.RUNS_PER_TASK, 20])
+def test_top_items_are_ranked_before_windows_are_made(spark, runs_per_task):
+    """Size and hop are small here; with few runs to a task, a category is ranked in parts."""
+    size, hop, n = 60_000, 5_000, 3
+    rows = [(("toys", "tea")[k % 2], f"i{k * 7 % 11:02}", 1.0 + k * 7 % 11 % 4, 1 + k % 3, k * k * 977 % 400_000, k) for k in range(120)]
+    found = W.hopping_top(spark.createDataFrame(rows, SCHEMA), size, hop, n, ["at"], 30_000, runs_per_task)
+    totals = {}
+    for category, item, price, quantity, ms, _ in rows:
+        for start in range(ms // hop * hop - size + hop, ms + 1, hop):
+            first = totals.setdefault((start, category), {}).setdefault(item, [price, 0, ms])
+            first[1] += quantity
+    want = {(start, category, rank, item, price * q, q, ms) for (start, category), items in totals.items()
+            for rank, (item, (price, q, ms)) in enumerate(sorted(items.items(), key=lambda x: (-x[1][0] * x[1][1], x[0]))[:n], 1)}
+    starts = found.selectExpr("unix_millis(window_start)", "category", "rank", "item_name", "amount", "quantity", "transaction_ms").collect()
+    assert len(starts) == len(want) and set(map(tuple, starts)) == want
+    plan = found._jdf.queryExecution().optimizedPlan().toString()
+    assert plan.index("Generate explode(sequence(") < plan.index("Window [")  # what comes first in a plan is done last
+
+
 def test_orders_and_corrupt_records_from_one_look(spark):
     log = spark.sql("""select 0 topic_partition, id record_offset, timestamp_seconds(id) record_time, 'ann' record_key,
         element_at(array('{"itemName":"tea","quantity":2}', '{"quantity":"two"}', 'tea', null), cast(id + 1 as int)) record_value from range(4)""")
