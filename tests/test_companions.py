@@ -29,3 +29,13 @@ def test_large_baskets_are_counted_in_full_by_several_tasks(spark, monkeypatch):
     for item, group in itertools.groupby(sorted((a, -n, b) for (a, b), n in counts.items() if n > 1), lambda r: r[0]):
         want += [(item, rank, other, -n) for rank, (_, n, other) in enumerate(itertools.islice(group, 10), 1)]
     assert sorted(map(tuple, C.companions(spark.createDataFrame(rows, SCHEMA)).collect())) == want
+
+
+def test_largest_shopper_need_not_have_all_pairs_listed(spark):
+    """One made-up shopper buys 60,000 items a day: 1.8 billion pairs, of which only a few are shared."""
+    large = spark.range(120_000).selectExpr("'all' record_key", "concat('i', id % 60000) item_name", f"id div 60000 * {DAY} transaction_ms", "1 quantity")
+    small = spark.createDataFrame([(who, item, 5 * DAY, 1) for who, items in (("ann", ("i1", "i2", "i3")), ("bob", ("i2", "i3", "x")))
+                                   for item in items], SCHEMA)
+    found = C.companions(large.union(small)).collect()
+    assert sorted(map(tuple, found)) == [("i1", 1, "i2", 2), ("i1", 2, "i3", 2), ("i2", 1, "i3", 3), ("i2", 2, "i1", 2),
+                                         ("i3", 1, "i2", 3), ("i3", 2, "i1", 2)]
