@@ -8,8 +8,9 @@ Spark has no as-of join, and the two obvious forms break at scale:
 * an equi-join on the key with a range condition fans out to
   facts x versions for keys that change often.
 
-This operator splits the timeline into fixed *buckets* and works per
-``(key, bucket)``:
+This operator splits the timeline of *busy* keys into fixed *buckets* and works per
+``(key, bucket)``. Most keys have few rows: their whole timeline is one bucket, and
+nothing is carried over. For the busy ones:
 
 1. ``last_per_bucket``: the last version of each ``(key, bucket)`` (a hash
    aggregate with map-side partial aggregation);
@@ -38,6 +39,8 @@ ORDER = ["_t", "_r", "_p", "_o"]
 #: Default bucket width. Small enough that a hot key's bucket stays a modest
 #: task at large scale, large enough that the carry table stays small.
 DEFAULT_BUCKET_SECONDS = 60
+#: Facts or versions of one key that a task takes at once; the timeline of a busier key is split.
+KEY_ROWS = 500_000
 
 
 def _bucket(t: Column, bucket_seconds: int) -> Column:
@@ -75,19 +78,25 @@ def asof_lookup(facts: DataFrame, fact_key: Column, fact_order: list[Column],
         version_key.alias("_k"), *[c.alias(n) for c, n in zip(version_order, ORDER)],
         ver.alias("_ver")).where(F.col("_k").isNotNull())
 
+    bucket = _bucket(F.col("_t"), bucket_seconds)
+    times = fact_times if fact_times is not None else f
+    facts_of, versions_of = (rows.where(F.col("_k").isNotNull()).groupBy("_k").agg(F.count(F.lit(1)).alias("_n"))
+                             .where(F.col("_n") > KEY_ROWS).select("_k") for rows in (times, v))
+    busy = F.broadcast(facts_of.union(versions_of).distinct().withColumn("_busy", F.lit(True)))
+
     # Facts with a null key ride along in the main window (their own
     # (null, bucket) groups, where no version exists) and come out unmatched.
-    keyed = f.withColumn("_b", _bucket(F.col("_t"), bucket_seconds))
-    v = v.withColumn("_b", _bucket(F.col("_t"), bucket_seconds))
+    def placed(rows: DataFrame) -> DataFrame:
+        return rows.join(busy, "_k", "left").withColumn("_b", F.when(F.col("_busy") | F.col("_k").isNull(), bucket).otherwise(0)).drop("_busy")
+
+    keyed, placed_v = placed(f), placed(v)
 
     # 1. last version per (key, bucket)
-    last_per_bucket = v.groupBy("_k", "_b").agg(
+    last_per_bucket = v.join(busy, "_k", "left_semi").groupBy("_k", bucket.alias("_b")).agg(
         F.max_by("_ver", F.struct(*ORDER)).alias("_ver"))
 
     # 2. version carried into each (key, bucket) that holds facts
-    times = fact_times if fact_times is not None else keyed
-    fact_buckets = (times.where(F.col("_k").isNotNull())
-                    .select("_k", _bucket(F.col("_t"), bucket_seconds).alias("_b")).distinct())
+    fact_buckets = times.join(busy, "_k", "left_semi").select("_k", bucket.alias("_b")).distinct()
     marks = (fact_buckets.select("_k", "_b", F.lit(1).alias("_is_fact"), F.lit(None).cast(ver_type(v)).alias("_ver"))
              .unionByName(last_per_bucket.select("_k", "_b", F.lit(0).alias("_is_fact"), "_ver")))
     w_carry = (Window.partitionBy("_k").orderBy(F.col("_b"), F.col("_is_fact").desc())
@@ -100,7 +109,7 @@ def asof_lookup(facts: DataFrame, fact_key: Column, fact_order: list[Column],
     null_fact = F.lit(None).cast(keyed.schema["_fact"].dataType)
     null_ver = F.lit(None).cast(ver_type(v))
     rows = (keyed.select("_k", "_b", *ORDER, null_ver.alias("_ver"), "_fact")
-            .unionByName(v.select("_k", "_b", *ORDER, "_ver", null_fact.alias("_fact")))
+            .unionByName(placed_v.select("_k", "_b", *ORDER, "_ver", null_fact.alias("_fact")))
             .unionByName(carry.select("_k", "_b", *[F.lit(None).cast(keyed.schema[c].dataType).alias(c) for c in ORDER],
                                       "_ver", null_fact.alias("_fact"))))
     w = (Window.partitionBy("_k", "_b")
