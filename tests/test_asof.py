@@ -22,5 +22,7 @@ def test_busy_and_quiet_keys_see_the_same_versions(spark, monkeypatch, key_rows)
     for _, n, who, t in orders:
         last = max((v for v in changes.get(who, []) if v <= t), default=None)
         want.add((n, None if last is None or last % 4 == 1 else last))
-    found = E.asof_users(log, shoppers)
-    assert sorted(map(str, found.select("record_offset", "age").collect())) == sorted(f"Row(record_offset={n}, age={age})" for n, age in want)
+    found = E.asof_users(log, shoppers).select("record_offset", "age")
+    assert sorted(map(str, found.collect())) == sorted(f"Row(record_offset={n}, age={age})" for n, age in want)
+    done = found._jdf.queryExecution().executedPlan().toString().split("Initial Plan")[0]
+    assert ("_seed" in done) == (key_rows <= 20)  # versions are only carried from bucket to bucket for busy keys

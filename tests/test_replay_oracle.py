@@ -108,7 +108,8 @@ def test_distributed_ranking_equals_window_ranking(spark, steps):
 
 
 @pytest.mark.parametrize("bucket_seconds", [1, 7, 3600, 86400 * 40])
-def test_asof_result_does_not_depend_on_bucket_width(spark, bucket_seconds):
+def test_asof_result_does_not_depend_on_bucket_width(spark, monkeypatch, bucket_seconds):
+    monkeypatch.setattr("basketflow.operators.asof.KEY_ROWS", 0)  # split every timeline
     root = data_dir("odd")
     base = replay.enriched(spark, root).select("topic_partition", "record_offset", "user_address", "age",
                                                "category", "price")
