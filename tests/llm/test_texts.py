@@ -9,8 +9,9 @@ from collections import Counter
 
 import numpy as np
 import pytest
+from pyspark.sql import functions as F
 
-from basketflow.llm import language, leaks, mixing, near_copies, repeats, token_files, word_model
+from basketflow.llm import language, leaks, mixing, near_copies, repeats, sieve, token_files, word_model
 from tests.oracle import data_dir
 
 SCHEMA = "doc_id long, text string"
@@ -68,6 +69,16 @@ def test_repeats_under_one_id(spark):
     assert found == sorted([(0, len(a), 0), (1, len(a), 0), (1, len(a), 0), (1, len(b), 0), (2, len(a), len(a)), (2, both, both)])
 
 
+def test_marks_hold_all_hashes_that_occur_twice(spark):
+    """Also where the two are in different tasks, and however often one hash occurs."""
+    hashes = np.random.default_rng(1).integers(-1 << 63, 1 << 63, 30_000)
+    rows = spark.createDataFrame([(int(x),) for x in [*hashes, *hashes[:100], *hashes[:1].repeat(5000)]], "x long").repartition(6)
+    packed = rows.mapInArrow(lambda batches: sieve.dealt((b.column("x").to_numpy().view(np.uint64) for b in batches), 2), "share int, hashes binary")
+    assert packed.agg(F.sum(F.length("hashes"))).first()[0] <= 8 * (30_100 + 12)
+    found = sieve.marked(sieve.marks(packed, 2), hashes.view(np.uint64))
+    assert found[:100].all() and found[100:].sum() < 10
+
+
 def test_repeats_of_no_rows(spark):
     assert repeats.remove_repeats(spark.createDataFrame([], SCHEMA)).count() == 0
 
